@@ -45,8 +45,15 @@ def dense_slot_exprs() -> list[tuple[str, Column]]:
     return slots
 
 
-DENSE_WIDTH = 21
-DENSE_SLOT_NAMES = [n for n, _ in dense_slot_exprs()]
+DENSE_SLOT_NAMES = (
+    S.LEVELS
+    + [f"user_gender_id={g}" for g in S.GENDER_DOMAIN]
+    + ["user_age_level"]
+    + [f"user_occupation_id={o}" for o in S.OCCUPATION_DOMAIN]
+    + ["user_star_level", "context_timestamp", "context_page_id"]
+    + S.SHOP
+)
+DENSE_WIDTH = len(DENSE_SLOT_NAMES)
 
 
 def dense_rows(df: DataFrame) -> DataFrame:
@@ -129,7 +136,8 @@ class LayoutSpec:
         return out
 
 
-def _prep_sql(layout: list[S.Block]) -> str:
+def _prep_sql(layout: list[S.Block], offsets: dict[str, float] | None = None) -> str:
+    offsets = offsets or {}
     parts = []
     for kind, c in layout:
         if kind == "onehot":
@@ -139,21 +147,29 @@ def _prep_sql(layout: list[S.Block]) -> str:
                 f"COALESCE(split(`{c}`, '{S.TOKEN_SEPARATOR}', -1), CAST(array() AS ARRAY<STRING>))"
                 f" AS `{_t(c)}`")
         else:
-            parts.append(f"COALESCE(CAST(`{c}` AS DOUBLE), 0D) AS `{_n(c)}`")
+            shift = f" - CAST({float(offsets[c])!r} AS DOUBLE)" if c in offsets else ""
+            parts.append(f"COALESCE(CAST(`{c}` AS DOUBLE), 0D){shift} AS `{_n(c)}`")
     return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
 
 def layout_encoder(spec: LayoutSpec, sample: DataFrame, unseen: str = UNSEEN_IGNORE,
-                   output_col: str = "raw_features") -> PipelineModel:
+                   output_col: str = "raw_features",
+                   offsets: dict[str, float] | None = None) -> PipelineModel:
     """A fitted ``PipelineModel`` mapping log rows to the layout's vector.
 
     ``unseen="ignore"``: an unseen or NULL category sets no slot of its block
     (the width stays the vocabulary size).  ``unseen="error"``: the first
     unseen or NULL category fails the job.  ``sample`` supplies only the
     schema; no data is read while building the encoder.
+
+    ``offsets`` shifts number slots by a constant (their mean).  With an
+    unpenalised intercept this leaves the optimal weights unchanged and moves
+    only the intercept, but it removes the near-collinearity between the
+    intercept and large-valued columns such as timestamps, so the solver
+    converges in far fewer passes.
     """
     layout = spec.layout
-    stages = [SQLTransformer(statement=_prep_sql(layout))]
+    stages = [SQLTransformer(statement=_prep_sql(layout, offsets))]
     one_hot = [c for k, c in layout if k == "onehot"]
     keep = unseen == UNSEEN_IGNORE
     for c in one_hot:
@@ -178,6 +194,12 @@ def layout_encoder(spec: LayoutSpec, sample: DataFrame, unseen: str = UNSEEN_IGN
     return PipelineModel(stages)
 
 
+def number_slot_positions(spec: LayoutSpec) -> dict[str, int]:
+    """Slot position of each number column of a layout."""
+    return {feat: slot for slot, feat, val in spec.slot_names()
+            if dict((c, k) for k, c in spec.layout).get(feat) == "number" and val is None}
+
+
 def layout_rows(df: DataFrame, layout: list[S.Block]) -> DataFrame:
     """Rows with no NULL in a column the layout reads."""
     return df.where(no_nulls(S.layout_columns(layout)))
