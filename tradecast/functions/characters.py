@@ -25,7 +25,7 @@ def in_alphabet(text: Column | str, alphabet: str = ALPHABET) -> Column:
     """
     t = _c(text)
     escaped = "".join("\\" + ch if ch in "\\^]-[" else ch for ch in alphabet)
-    return t.isNotNull() & t.rlike(f"^[{escaped}]*$")
+    return t.isNotNull() & t.rlike(f"^[{escaped}]*\\z")
 
 
 def characters(text: Column | str) -> Column:

@@ -62,6 +62,39 @@ FROM (SELECT DISTINCT feature, value FROM (
 """
 
 
+_SPARSE_VOCAB_SQL = f"""
+SELECT * FROM ({FIT_VOCABULARY_SQL}) v
+UNION ALL
+SELECT * FROM ({FIT_TOKEN_VOCABULARY_SQL}) t WHERE feature = 'item_category_list'
+"""
+
+PERSIST_VOCABULARY_SQL = _SPARSE_VOCAB_SQL
+
+REUSE_OR_FIT_VOCABULARY_SQL = f"""
+WITH wanted(feature) AS (VALUES ('user_gender_id'), ('user_occupation_id'),
+  ('user_age_level'), ('user_star_level'), ('item_brand_id'), ('item_city_id'),
+  ('context_page_id'), ('item_category_list')),
+kept AS (SELECT DISTINCT s.feature, s.value, s.idx FROM saved_vocabulary s
+         JOIN wanted w ON s.feature = w.feature)
+SELECT * FROM kept
+UNION ALL
+SELECT f.* FROM ({_SPARSE_VOCAB_SQL}) f
+WHERE f.feature NOT IN (SELECT DISTINCT feature FROM kept)
+"""
+
+FIND_UNSEEN_VALUES_SQL = f"""
+WITH vocab AS ({_SPARSE_VOCAB_SQL}),
+vals AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS value FROM ad_score_log WHERE {c} IS NOT NULL" for c in S.ONE_HOT_FEATURES)}
+  UNION ALL
+  SELECT 'item_category_list', unnest(list_distinct(string_split(item_category_list, ';')))
+  FROM ad_score_log WHERE item_category_list IS NOT NULL)
+SELECT feature, value, count(*) AS rows FROM vals
+WHERE NOT EXISTS (SELECT 1 FROM vocab WHERE vocab.feature = vals.feature AND vocab.value = vals.value)
+GROUP BY feature, value
+"""
+
+
 def fit_token_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Slot order of the category and property tokens, by byte order."""
     return V.fit_token_vocabulary(_train(spark, folder))
@@ -118,6 +151,15 @@ def one_hot_fitted_long(train: DataFrame, score: DataFrame, strict: bool = False
     return vals.join(vocab, ["feature", "value"], "inner").select(S.ID, "feature", "idx")
 
 
+ONE_HOT_FITTED_SQL = f"""
+WITH vocab AS ({FIT_VOCABULARY_SQL}),
+vals AS (
+  {" UNION ALL ".join(f"SELECT instance_id, '{c}' AS feature, CAST({c} AS VARCHAR) AS value FROM ad_score_log WHERE {c} IS NOT NULL" for c in S.ONE_HOT_FEATURES)})
+SELECT vals.instance_id, vals.feature, vocab.idx FROM vals
+JOIN vocab ON vocab.feature = vals.feature AND vocab.value = vals.value
+"""
+
+
 def one_hot_fitted_job(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot slots of the scoring log with vocabularies from the labelled log."""
     return one_hot_fitted_long(_train(spark, folder), read_table(spark, folder, SCORE))
@@ -134,6 +176,22 @@ def multi_hot_slots(log: DataFrame, feature: str) -> DataFrame:
     return enc.transform(log).select(S.ID, vector_parts("v")["indices"].alias("slots"))
 
 
+def _multi_hot_sql(feature: str) -> str:
+    return f"""
+WITH vocab AS (SELECT value, idx FROM ({FIT_TOKEN_VOCABULARY_SQL}) t WHERE feature = '{feature}'),
+rows AS (SELECT row_number() OVER () AS rid, instance_id, {feature} AS l FROM ad_train_log),
+toks AS (SELECT rid, unnest(string_split(l, ';')) AS value FROM rows WHERE l IS NOT NULL),
+slots AS (SELECT rid, list_sort(list_distinct(list(idx))) AS slots
+          FROM toks JOIN vocab USING (value) GROUP BY rid)
+SELECT instance_id, coalesce(slots, CAST([] AS INTEGER[])) AS slots
+FROM rows LEFT JOIN slots USING (rid)
+"""
+
+
+MULTI_HOT_CATEGORIES_SQL = _multi_hot_sql("item_category_list")
+MULTI_HOT_PROPERTIES_SQL = _multi_hot_sql("item_property_list")
+
+
 def multi_hot_categories_job(spark: SparkSession, folder: str) -> DataFrame:
     """Category slots of each labelled row."""
     return multi_hot_slots(_train(spark, folder), "item_category_list")
@@ -144,6 +202,24 @@ def multi_hot_properties_job(spark: SparkSession, folder: str) -> DataFrame:
     return multi_hot_slots(_train(spark, folder), "item_property_list")
 
 
+ONE_HOT_GENDER_SQL = """
+SELECT instance_id, [CASE WHEN user_gender_id = 0 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_gender_id = 1 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_gender_id = 2 THEN 1.0 ELSE 0.0 END] AS gender_vec
+FROM ad_train_log WHERE item_sales_level <> -1 AND user_gender_id <> -1
+  AND user_age_level <> -1 AND user_occupation_id <> -1
+"""
+
+ONE_HOT_OCCUPATION_SQL = """
+SELECT instance_id, [CASE WHEN user_occupation_id = 2002 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_occupation_id = 2003 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_occupation_id = 2004 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_occupation_id = 2005 THEN 1.0 ELSE 0.0 END] AS occupation_vec
+FROM ad_train_log WHERE item_sales_level <> -1 AND user_gender_id <> -1
+  AND user_age_level <> -1 AND user_occupation_id <> -1
+"""
+
+
 def one_hot_gender_job(spark: SparkSession, folder: str) -> DataFrame:
     """Gender as three indicators; a value outside 0..2 fails the job."""
     rows = drop_missing(_train(spark, folder))
@@ -167,6 +243,51 @@ def one_hot_columns_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ layouts
 
+_DENSE_ROWS_SQL = """
+SELECT * FROM ad_train_log
+WHERE item_sales_level <> -1 AND user_gender_id <> -1 AND user_age_level <> -1
+  AND user_occupation_id <> -1
+  AND item_price_level IS NOT NULL AND item_collected_level IS NOT NULL
+  AND item_pv_level IS NOT NULL AND user_star_level IS NOT NULL
+  AND context_timestamp IS NOT NULL AND context_page_id IS NOT NULL
+  AND shop_review_num_level IS NOT NULL AND shop_review_positive_rate IS NOT NULL
+  AND shop_star_level IS NOT NULL AND shop_score_service IS NOT NULL
+  AND shop_score_delivery IS NOT NULL AND shop_score_description IS NOT NULL
+"""
+
+_DENSE_ARRAY_SQL = """[CAST(item_price_level AS DOUBLE), item_sales_level, item_collected_level,
+  item_pv_level, CASE WHEN user_gender_id = 0 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_gender_id = 1 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_gender_id = 2 THEN 1.0 ELSE 0.0 END, user_age_level,
+  CASE WHEN user_occupation_id = 2002 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_occupation_id = 2003 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_occupation_id = 2004 THEN 1.0 ELSE 0.0 END,
+  CASE WHEN user_occupation_id = 2005 THEN 1.0 ELSE 0.0 END,
+  user_star_level, context_timestamp, context_page_id, shop_review_num_level,
+  shop_review_positive_rate, shop_star_level, shop_score_service, shop_score_delivery,
+  shop_score_description]"""
+
+ASSEMBLE_DENSE_SQL = f"""
+SELECT instance_id, CAST({_DENSE_ARRAY_SQL} AS DOUBLE[]) AS features FROM ({_DENSE_ROWS_SQL}) d
+"""
+
+
+def _standardize_sql(sd: str) -> str:
+    return f"""
+WITH raw AS (SELECT instance_id, row_number() OVER () AS rid,
+               CAST({_DENSE_ARRAY_SQL} AS DOUBLE[]) AS f FROM ({_DENSE_ROWS_SQL}) d),
+cells AS (SELECT rid, instance_id, unnest(range(1, 22)) AS j, unnest(f) AS x FROM raw),
+m AS (SELECT j, avg(x) AS mu, {sd}(x) AS sd FROM cells GROUP BY j)
+SELECT instance_id, list(CASE WHEN m.sd = 0 OR m.sd IS NULL THEN 0.0
+                              ELSE (x - m.mu) / m.sd END ORDER BY cells.j) AS features
+FROM cells JOIN m USING (j) GROUP BY rid, instance_id
+"""
+
+
+STANDARDIZE_SQL = _standardize_sql("stddev_samp")
+STANDARDIZE_POPULATION_SQL = _standardize_sql("stddev_pop")
+
+
 def assemble_dense_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 21-slot dense vector of each filtered row."""
     return assemble_dense(_train(spark, folder))

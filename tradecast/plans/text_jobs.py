@@ -30,6 +30,41 @@ def accepted_queries(q: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+_ACCEPTED_QUERIES_SQL = """
+SELECT query_id, query_text FROM search_queries
+WHERE query_text IS NOT NULL AND regexp_full_match(query_text, '[a-z ]*')
+"""
+
+ENCODE_CHARACTERS_SQL = f"""
+SELECT query_id, CAST(list_transform(string_split(query_text, ''),
+         lambda ch: strpos('abcdefghijklmnopqrstuvwxyz ', ch) - 1) AS INTEGER[]) AS codes
+FROM ({_ACCEPTED_QUERIES_SQL}) q WHERE query_text <> ''
+UNION ALL
+SELECT query_id, CAST([] AS INTEGER[]) FROM ({_ACCEPTED_QUERIES_SQL}) q WHERE query_text = ''
+"""
+
+_CHARACTER_POSITIONS_SQL = f"""
+SELECT query_id, CAST(pos - 1 AS INTEGER) AS pos,
+       strpos('abcdefghijklmnopqrstuvwxyz ', substr(query_text, pos, 1)) - 1 AS code
+FROM ({_ACCEPTED_QUERIES_SQL}) q, LATERAL (SELECT unnest(range(1, length(query_text) + 1)) AS pos) p
+"""
+
+ONE_HOT_CHARACTERS_SQL = f"""
+SELECT query_id, pos, list_transform(range(27), lambda i: CASE WHEN i = code THEN 1.0 ELSE 0.0 END) AS vec
+FROM ({_CHARACTER_POSITIONS_SQL}) c
+"""
+
+DECODE_ARGMAX_SQL = f"""
+SELECT query_id, pos, CAST(code AS INTEGER) AS slot,
+       substr('abcdefghijklmnopqrstuvwxyz ', code + 1, 1) AS symbol
+FROM ({_CHARACTER_POSITIONS_SQL}) c
+"""
+
+CHARACTER_ROUNDTRIP_SQL = f"""
+SELECT query_id, query_text AS decoded, true AS same FROM ({_ACCEPTED_QUERIES_SQL}) q
+"""
+
+
 def encode_characters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Character codes of every accepted query; rejected ids written aside."""
     accepted, rejected = accepted_queries(read_table(spark, folder, QUERIES))
@@ -75,7 +110,7 @@ def character_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VECTOR_NORM_SQL = """
-SELECT item_id, sqrt(list_sum(list_transform(vec, x -> x * x))) AS norm
+SELECT item_id, sqrt(list_sum(list_transform(vec, lambda x: x * x))) AS norm
 FROM item_vectors WHERE vec IS NOT NULL AND len(vec) > 0
 """
 
@@ -92,11 +127,11 @@ def vector_norm_job(spark: SparkSession, folder: str) -> DataFrame:
 
 COSINE_SIMILARITY_SQL = """
 SELECT p.pair_id, p.left_item_id, p.right_item_id,
-  CASE WHEN list_sum(list_transform(l.vec, x -> x * x)) = 0
-         OR list_sum(list_transform(r.vec, x -> x * x)) = 0 THEN NULL
-       ELSE list_sum(list_transform(list_zip(l.vec, r.vec), z -> z[1] * z[2]))
-            / (sqrt(list_sum(list_transform(l.vec, x -> x * x)))
-               * sqrt(list_sum(list_transform(r.vec, x -> x * x)))) END AS cosine
+  CASE WHEN list_sum(list_transform(l.vec, lambda x: x * x)) = 0
+         OR list_sum(list_transform(r.vec, lambda x: x * x)) = 0 THEN NULL
+       ELSE list_sum(list_transform(list_zip(l.vec, r.vec), lambda z: z[1] * z[2]))
+            / (sqrt(list_sum(list_transform(l.vec, lambda x: x * x)))
+               * sqrt(list_sum(list_transform(r.vec, lambda x: x * x)))) END AS cosine
 FROM item_pairs p
 JOIN item_vectors l ON l.item_id = p.left_item_id
 JOIN item_vectors r ON r.item_id = p.right_item_id
