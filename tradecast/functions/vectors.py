@@ -61,16 +61,18 @@ def vector_parts(vec: Column | str) -> Column:
     """
     parsed = F.from_json(F.to_json(F.struct(_c(vec).alias("v"))),
                          T.StructType([T.StructField("v", VECTOR_STRUCT)]))["v"]
-    dense_idx = F.filter(F.sequence(F.lit(0), parsed["size"] - 1),
+    # A dense vector's storage form has no size field: its size is its length.
+    size = F.coalesce(parsed["size"], F.size(parsed["values"]))
+    dense_idx = F.filter(F.sequence(F.lit(0), size - 1),
                          lambda i: F.element_at(parsed["values"], i + 1) != 0.0)
     sparse_keep = F.filter(
         F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("x")),
         lambda p: p["x"] != 0.0)
     is_dense = parsed["type"] == 1
-    indices = F.when(is_dense, F.when(parsed["size"] > 0, dense_idx)
+    indices = F.when(is_dense, F.when(size > 0, dense_idx)
                      .otherwise(F.array().cast("array<int>"))) \
         .otherwise(F.transform(sparse_keep, lambda p: p["i"]))
     values = F.when(is_dense, F.filter(parsed["values"], lambda x: x != 0.0)) \
         .otherwise(F.transform(sparse_keep, lambda p: p["x"]))
-    return F.struct(parsed["size"].alias("size"), indices.alias("indices"),
+    return F.struct(size.alias("size"), indices.alias("indices"),
                     values.alias("values"))
