@@ -27,7 +27,9 @@ def test_split_exact_count_and_partition_independence(spark):
 
 
 def test_hash_rank_is_a_permutation(spark):
-    ranks = sorted(r._rank for r in hash_rank(table(spark, 5), COLS, "r").collect())
+    ranked, totals = hash_rank(table(spark, 5), COLS, "r")
+    ranks = sorted(r._rank for r in ranked.collect())
+    assert sum(totals.values()) == 460
     assert ranks == list(range(460))
 
 

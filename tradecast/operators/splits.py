@@ -11,7 +11,8 @@ the rank is built in three distributed steps:
    input partition, then offset by the counts of earlier partitions), so
    even a row repeated a billion times spreads over all tasks;
 2. a 64-bit hash of (seed, contents, copy number) orders the rows; its top
-   bits form buckets whose sizes are counted and turned into offsets;
+   bits form buckets whose sizes are counted (one small histogram brought to
+   the driver) and turned into running offsets;
 3. rows are ranked inside their bucket (a small window) and the bucket
    offset is added.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,40 +64,62 @@ def number_copies(df: DataFrame, cols: list[str]) -> DataFrame:
             .drop("_pid", "_mono", "_local", "_off"))
 
 
+def _bucket_bits(df: DataFrame, rows_per_task_bucket: int = 16) -> int:
+    """Bucket count from the input's partition count: about 16 buckets per
+    input partition keeps each bucket's ranking window small (a bucket holds
+    roughly 1/16 of a partition's rows) and the histogram at most 2^16 rows."""
+    parts = max(1, df.rdd.getNumPartitions())
+    return max(4, min(16, math.ceil(math.log2(parts * rows_per_task_bucket))))
+
+
 def hash_rank(df: DataFrame, cols: list[str], seed: str,
-              strata: str | None = None, target_bucket_rows: int = 50_000) -> DataFrame:
+              strata: str | None = None) -> tuple[DataFrame, dict]:
     """Adds ``_rank``: 0-based position in seeded hash order (within ``strata``).
 
-    Exact and partition-independent; see the module notes for the plan.
+    Returns the ranked rows and the row count of each stratum.  Exact and
+    partition-independent; see the module notes for the plan.
     """
     numbered = number_copies(df, cols)
+    bits = _bucket_bits(df)
     h = F.xxhash64(F.lit(seed), F.col("_ckey"), F.col("_copy"))
-    hashed = numbered.withColumn("_h", h)
-    n = hashed.count()
-    bits = max(0, min(20, math.ceil(math.log2(max(1, n) / target_bucket_rows))))
-    # Top bits of the signed hash, shifted to a non-negative bucket number.
-    bucket = (F.shiftrightunsigned(F.col("_h"), 64 - bits) if bits > 0
-              else F.lit(0).cast("long"))
-    # Order unsigned: flip the sign bit so signed comparison follows bucket order.
-    order_key = F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)).cast("long"))
-    hashed = hashed.withColumn("_bucket", bucket).withColumn("_okey", order_key)
+    # Top bits of the hash as an unsigned bucket number; within a bucket the
+    # hash with its sign bit flipped orders rows in the same unsigned order.
+    hashed = (numbered.withColumn("_h", h)
+              .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits))
+              .withColumn("_okey", F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)).cast("long")))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     group = [strata] if strata else []
-    sizes = hashed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    offsets = sizes.withColumn("_boff", F.coalesce(F.sum("_bn").over(
-        Window.partitionBy(*group).orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_bn")
+    sizes = (hashed.groupBy(*[F.col(g) for g in group], "_bucket")
+             .agg(F.count(F.lit(1)).alias("n")).collect())
+    # Bucket offsets: a running total per stratum over at most 2^16 buckets.
+    by_stratum: dict = {}
+    for r in sizes:
+        by_stratum.setdefault(r[strata] if strata else None, []).append((r["_bucket"], r["n"]))
+    offsets, totals = [], {}
+    for key, items in by_stratum.items():
+        run = 0
+        for b, n in sorted(items):
+            offsets.append((key, b, run))
+            run += n
+        totals[key] = run
+    schema = (f"{strata} {dict(df.dtypes)[strata]}, " if strata else "_s int, ") + \
+        "_bucket long, _boff long"
+    offs = df.sparkSession.createDataFrame(offsets, schema)
+    if not strata:
+        offs = offs.drop("_s")
     within = Window.partitionBy(*group, "_bucket").orderBy("_okey", "_ckey", "_copy")
     ranked = hashed.withColumn("_local", F.row_number().over(within) - 1)
-    return (ranked.join(F.broadcast(offsets), group + ["_bucket"])
-            .withColumn("_rank", (F.col("_boff") + F.col("_local")).cast("long"))
-            .drop("_h", "_bucket", "_okey", "_boff", "_local", "_ckey", "_copy"))
+    out = (ranked.join(F.broadcast(offs), group + ["_bucket"])
+           .withColumn("_rank", (F.col("_boff") + F.col("_local")).cast("long"))
+           .drop("_h", "_bucket", "_okey", "_boff", "_local", "_ckey", "_copy"))
+    return out, totals
 
 
 def split_exact(df: DataFrame, cols: list[str], fraction: float = 0.1,
                 seed: str = "holdout") -> DataFrame:
     """Adds ``side``: exactly ceil(fraction × n) rows are 'test'."""
-    ranked = hash_rank(df, cols, seed)
-    n = ranked.count()
+    ranked, totals = hash_rank(df, cols, seed)
+    n = sum(totals.values())
     k = math.ceil(fraction * n - 1e-9)
     return ranked.withColumn(
         "side", F.when(F.col("_rank") < k, F.lit("test")).otherwise(F.lit("train"))
@@ -105,7 +129,7 @@ def split_exact(df: DataFrame, cols: list[str], fraction: float = 0.1,
 def stratified_folds(df: DataFrame, cols: list[str], label: str, folds: int = 3,
                      seed: str = "folds") -> DataFrame:
     """Adds ``fold``: per label value, fold sizes differ by at most one."""
-    ranked = hash_rank(df, cols, seed, strata=label)
+    ranked, _ = hash_rank(df, cols, seed, strata=label)
     return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")
 
 

@@ -12,6 +12,21 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a single row group scans as one task, which leaves
+    every later narrow step single-threaded.  Such scans are spread
+    round-robin over the cluster's default parallelism; a scan that already
+    has enough splits (any large table) is returned unchanged, so this adds
+    no shuffle at scale.  Filters and column pruning still reach the scan.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
