@@ -24,9 +24,28 @@ from pyspark.sql import functions as F
 # Tight tolerances so the fit lands on the optimum, not on an iteration count.
 EXACT_TOL = 1e-12
 EXACT_MAX_ITER = 2000
-# Tuning compares accuracies only; a looser tolerance is enough there.
-TUNING_TOL = 1e-6
-TUNING_MAX_ITER = 300
+# Tuning compares held-out accuracies only, so its fits stop once the
+# objective changes by less than 1e-4 relative; the chosen C is then refit
+# with the exact tolerance.
+TUNING_TOL = 1e-4
+TUNING_MAX_ITER = 100
+
+
+# Rows per partition of a cached fitting table.  Every solver iteration is a
+# job over all partitions, so tiny partitions cost more in task overhead than
+# in arithmetic; large tables keep at least their current partition count.
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:
+    """Coalesce a fitting table to about one partition per 100k rows.
+
+    Only ever reduces the partition count (no shuffle), so on large inputs
+    the table keeps its parallelism.
+    """
+    want = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+    have = df.rdd.getNumPartitions()
+    return df.coalesce(want) if want < have else df
 
 
 def fit_logistic(train: DataFrame, reg_param: float, fit_intercept: bool,
@@ -89,10 +108,13 @@ def cross_validate_c(data: DataFrame, grid: list[float], folds: int = 3,
     scaled by their own count.  The fold tables are cached once and every
     (c, fold) fit is an independent Spark job submitted concurrently.
     """
+    n = data.count()
     fold_sets = []
     for k in range(folds):
-        tr = data.where(F.col(fold_col) != k).select(features, label).cache()
-        te = data.where(F.col(fold_col) == k).select(features, label).cache()
+        tr = sized_for_fitting(data.where(F.col(fold_col) != k).select(features, label),
+                               n).cache()
+        te = sized_for_fitting(data.where(F.col(fold_col) == k).select(features, label),
+                               n).cache()
         fold_sets.append((tr, te, tr.count(), te.count()))
 
     def run(job):

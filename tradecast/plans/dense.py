@@ -23,7 +23,7 @@ from tradecast import schema as S
 from tradecast.operators.filters import dense_rule_violation
 from tradecast.operators.layouts import DENSE_WIDTH, assemble_dense
 from tradecast.operators.metrics import classification_report, confusion_matrix
-from tradecast.operators.models import fit_logistic_l2
+from tradecast.operators.models import fit_logistic_l2, sized_for_fitting
 from tradecast.operators.scaling import Moments, array_moments, standardize_array
 from tradecast.operators.splits import weight_split_side
 
@@ -88,8 +88,8 @@ def run_dense(log: DataFrame, l2: float = 0.4, num_classes: int = 2,
                                F.raise_error(F.concat(F.lit("dense job: "), bad)))
                         .otherwise(F.lit(True)))
     examples, m = labeled_examples(log, fit_on=fit_on)
-    examples = examples.withColumn("vec", array_to_vector("features")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    examples = examples.withColumn("vec", array_to_vector("features"))
+    examples = sized_for_fitting(examples, m.n).persist(StorageLevel.MEMORY_AND_DISK)
     train = examples.where(F.col("side") == "train")
     model = fit_logistic_l2(train, l2=l2, num_classes=num_classes,
                             fit_intercept=fit_intercept, features="vec")

@@ -26,7 +26,8 @@ from tradecast.operators.filters import drop_missing_demographics
 from tradecast.operators.layouts import (UNSEEN_IGNORE, LayoutSpec, layout_encoder,
                                          layout_rows, number_slot_positions)
 from tradecast.operators.metrics import accuracy, log_loss
-from tradecast.operators.models import (c_grid, choose_c, cross_validate_c, fit_logistic_c)
+from tradecast.operators.models import (c_grid, choose_c, cross_validate_c, fit_logistic_c,
+                                        sized_for_fitting)
 from tradecast.operators.scaling import Moments, unit_variance_factors, unit_variance_scaler, \
     vector_moments
 from tradecast.operators.splits import split_exact, stratified_folds
@@ -135,7 +136,8 @@ def scaled_training_table(rows: DataFrame, spec: LayoutSpec, keep: list[str],
     encoded = _label(enc.transform(rows))
     scaler = unit_variance_scaler(m, RAW, SCALED) if scale else None
     out = scaler.transform(encoded) if scale else encoded.withColumnRenamed(RAW, SCALED)
-    table = out.select(*keep, "label", SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+    table = sized_for_fitting(out.select(*keep, "label", SCALED), m.n) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     return table, m, enc, offsets, scaler
 
 

@@ -17,11 +17,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tradecast") -> SparkSession:
-    """A session with the settings the jobs are tuned for."""
+                  app_name: str = "tradecast", driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs are tuned for.
+
+    On a local master the driver JVM also runs the tasks, so its heap is the
+    memory of the whole run.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
