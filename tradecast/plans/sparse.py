@@ -234,11 +234,26 @@ def draft_layout_report(log: DataFrame, layout: list[S.Block], holdout: float =
         .withColumnRenamed(RAW, SCALED)
     out = model.transform(test).select(
         S.ID, F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("probability"))
+        open_unit_interval(vector_to_array("probability")[1]).alias("probability"))
     train.unpersist()
     return out
 
 
+# Nearest doubles inside (0, 1): the smallest positive double and 1 - 2^-53.
+SMALLEST_POSITIVE = 5e-324
+LARGEST_BELOW_ONE = 1.0 - 2.0 ** -53
+
+
+def open_unit_interval(p):
+    """A probability kept strictly inside (0, 1).
+
+    A margin beyond about ±745 (or +37) makes the sigmoid round to exactly 0
+    (or 1) in double precision although the true value is inside the
+    interval; such values become the nearest representable double inside it.
+    """
+    return F.least(F.greatest(p, F.lit(SMALLEST_POSITIVE)), F.lit(LARGEST_BELOW_ONE))
+
+
 def checksum(df: DataFrame, cols: list[str]) -> tuple[int, int]:
     """(rows, order-free checksum) of a table, in one pass without a shuffle."""
     r = df.agg(F.count(F.lit(1)).alias("n"),
