@@ -31,16 +31,32 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+def _sort_key(r):
+    def k(v):
+        if isinstance(v, float):
+            return ("f", "nan" if math.isnan(v) else round(v, 3))
+        if isinstance(v, (list, tuple)):
+            return ("l", tuple(k(x) for x in v))
+        return ("v", repr(v))
+    return tuple(k(v) for v in r)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9)
+    return a == b
+
+
+def _same_rows(got, expected):
+    g = sorted(got, key=_sort_key)
+    e = sorted(expected, key=_sort_key)
+    return all(_close(tuple(x), tuple(y)) for x, y in zip(g, e))
 
 
 @pytest.fixture(scope="module")
@@ -70,4 +86,4 @@ def test_job_matches_reference_sql(spark, data_root, duck_by_folder, which, name
     expected = duck_by_folder(folder).execute(sql).fetchall()
     got = [tuple(r) for r in job(spark, folder).collect()]
     assert len(got) == len(expected)
-    assert _rows(got) == _rows(expected)
+    assert _same_rows(got, expected)

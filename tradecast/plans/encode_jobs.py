@@ -288,6 +288,87 @@ STANDARDIZE_SQL = _standardize_sql("stddev_samp")
 STANDARDIZE_POPULATION_SQL = _standardize_sql("stddev_pop")
 
 
+def _layout_sql_parts(layout: list[S.Block], where: str) -> tuple[str, str]:
+    """(CTE text, width expression) of a layout over ad_train_log rows.
+
+    The CTEs define ``rows`` (with a row id), one vocabulary per feature and
+    ``pairs``: one (rid, slot, val) row per nonzero slot.
+    """
+    used = S.layout_columns(layout)
+    cond = " AND ".join([f"{c} IS NOT NULL" for c in used] + ([where] if where else []))
+    ctes = [f"rows AS (SELECT *, row_number() OVER () AS rid FROM ad_train_log WHERE {cond})"]
+    sizes, pair_parts, offset_terms = [], [], []
+    for i, (kind, c) in enumerate(layout):
+        off = " + ".join(offset_terms) if offset_terms else "0"
+        if kind == "onehot":
+            ctes.append(
+                f"v{i} AS (SELECT value, CAST(row_number() OVER (ORDER BY k) - 1 AS INTEGER) "
+                f"AS idx FROM (SELECT DISTINCT CAST({c} AS VARCHAR) AS value, "
+                f"CAST({c} AS HUGEINT) AS k FROM rows) d)")
+            pair_parts.append(
+                f"SELECT rid, CAST({off} + idx AS INTEGER) AS slot, 1.0 AS val FROM rows "
+                f"JOIN v{i} ON v{i}.value = CAST(rows.{c} AS VARCHAR)")
+            offset_terms.append(f"(SELECT count(*) FROM v{i})")
+        elif kind == "multihot":
+            ctes.append(
+                f"t{i} AS (SELECT DISTINCT rid, unnest(string_split({c}, ';')) AS value FROM rows)")
+            ctes.append(
+                f"v{i} AS (SELECT value, CAST(row_number() OVER (ORDER BY value COLLATE \"C\") - 1 "
+                f"AS INTEGER) AS idx FROM (SELECT DISTINCT value FROM t{i}) d)")
+            pair_parts.append(
+                f"SELECT rid, CAST({off} + idx AS INTEGER) AS slot, 1.0 AS val FROM t{i} "
+                f"JOIN v{i} USING (value)")
+            offset_terms.append(f"(SELECT count(*) FROM v{i})")
+        else:
+            pair_parts.append(
+                f"SELECT rid, CAST({off} AS INTEGER) AS slot, CAST({c} AS DOUBLE) AS val "
+                f"FROM rows WHERE {c} <> 0")
+            offset_terms.append("1")
+        sizes.append(kind)
+    ctes.append("pairs AS (" + " UNION ALL ".join(pair_parts) + ")")
+    width = " + ".join(offset_terms)
+    return "WITH " + ",\n".join(ctes), width
+
+
+def _assemble_sql(layout: list[S.Block], where: str = "") -> str:
+    ctes, width = _layout_sql_parts(layout, where)
+    return f"""{ctes}
+SELECT rows.instance_id, CAST({width} AS INTEGER) AS width,
+       coalesce(list(slot ORDER BY slot) FILTER (WHERE slot IS NOT NULL), CAST([] AS INTEGER[])) AS indices,
+       coalesce(list(val ORDER BY slot) FILTER (WHERE slot IS NOT NULL), CAST([] AS DOUBLE[])) AS values
+FROM rows LEFT JOIN pairs USING (rid) GROUP BY rows.rid, rows.instance_id
+"""
+
+
+_DEMOGRAPHICS = "user_gender_id <> -1 AND user_occupation_id <> -1"
+
+ASSEMBLE_SPARSE_SQL = _assemble_sql(S.SPARSE_LAYOUT)
+ASSEMBLE_CATEGORICAL_SQL = _assemble_sql(S.CATEGORICAL_LAYOUT, _DEMOGRAPHICS)
+ASSEMBLE_MIXED_SQL = _assemble_sql(S.MIXED_LAYOUT, _DEMOGRAPHICS)
+
+
+def _scaled_sql(layout: list[S.Block]) -> str:
+    ctes, width = _layout_sql_parts(layout, "")
+    return f"""{ctes},
+n AS (SELECT count(*) AS n FROM rows),
+mu AS (SELECT slot, sum(val) / (SELECT n FROM n) AS mu, count(*) AS present
+       FROM pairs GROUP BY slot),
+sd AS (SELECT slot, sqrt((sum((val - mu.mu) * (val - mu.mu))
+                          + ((SELECT n FROM n) - any_value(mu.present)) * any_value(mu.mu) ^ 2)
+                         / (SELECT n FROM n)) AS sd
+       FROM pairs JOIN mu USING (slot) GROUP BY slot),
+scaled AS (SELECT rid, slot, CASE WHEN sd.sd > 0 THEN val / sd.sd ELSE val END AS val
+           FROM pairs JOIN sd USING (slot))
+SELECT rows.instance_id, CAST({width} AS INTEGER) AS width,
+       coalesce(list(slot ORDER BY slot) FILTER (WHERE slot IS NOT NULL), CAST([] AS INTEGER[])) AS indices,
+       coalesce(list(val ORDER BY slot) FILTER (WHERE slot IS NOT NULL), CAST([] AS DOUBLE[])) AS values
+FROM rows LEFT JOIN scaled USING (rid) GROUP BY rows.rid, rows.instance_id
+"""
+
+
+SCALE_UNIT_VARIANCE_SQL = _scaled_sql(S.SPARSE_LAYOUT)
+
+
 def assemble_dense_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 21-slot dense vector of each filtered row."""
     return assemble_dense(_train(spark, folder))
