@@ -184,6 +184,37 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LINES)
 
 
+_SPLIT_LINES_SQL = """
+SELECT file_name, line_no, received_at,
+       string_split(regexp_replace(line, '\\r$', ''), ' ') AS f
+FROM ad_raw_lines
+"""
+
+PARSE_LOG_LINES_SQL = f"""
+SELECT file_name, line_no, f[1] AS id,
+  {", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(S.LOG_COLUMNS))}
+FROM ({_SPLIT_LINES_SQL}) s
+WHERE f[1] <> 'instance_id' AND len(f) >= 27
+"""
+
+_NUMBER_PATTERN = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
+_SPACES = "' \t\n\r\f\v'"
+
+
+def _number(col: str) -> str:
+    """SQL test that a text field is a number once surrounding spaces are trimmed."""
+    return f"regexp_full_match(trim({col}, {_SPACES}), '{_NUMBER_PATTERN}')"
+
+
+CAST_NUMERIC_SQL = f"""
+SELECT file_name, line_no, CAST(instance_id AS BIGINT) AS instance_id,
+  {", ".join(f"CAST(trim({c}, {_SPACES}) AS DOUBLE) AS {c}" for c in S.NUMERIC_TEXT_FIELDS)}
+FROM ({PARSE_LOG_LINES_SQL}) p
+WHERE TRY_CAST(instance_id AS BIGINT) IS NOT NULL
+  AND {" AND ".join(f"coalesce({_number(c)}, false)" for c in S.NUMERIC_TEXT_FIELDS)}
+"""
+
+
 def parse_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines split into 27 text fields plus ``id``; short lines quarantined."""
     accepted, rejected = text_log.parse_log_lines(_lines(spark, folder))
@@ -206,6 +237,48 @@ def cast_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
     return accepted
 
 
+def _cells_from(records: str, id_text: str, version: str, text_of) -> str:
+    """SQL unpivot of records into their 28 cells in family 'info'."""
+    pairs = [f"('id', {id_text})"] + [
+        f"('{S.STORE_QUALIFIERS[c]}', {text_of(c)})" for c in S.LOG_COLUMNS]
+    return f"""
+SELECT md5({id_text}) AS row_key, 'info' AS family, q.qualifier, q.value,
+       CAST({version} AS BIGINT) AS version
+FROM {records} r, LATERAL (VALUES {", ".join(pairs)}) q(qualifier, value)
+"""
+
+
+def _upsert_sql(new_cells: str) -> str:
+    return f"""
+SELECT row_key, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, is_new DESC) AS rn
+  FROM (SELECT row_key, family, qualifier, value, version, 0 AS is_new FROM ad_cells
+        UNION ALL
+        SELECT row_key, family, qualifier, value, version, 1 AS is_new FROM ({new_cells}) n) b
+) t WHERE rn = 1
+"""
+
+
+WRITE_KEYED_CELLS_SQL = _upsert_sql(_cells_from(
+    f"({LATEST_RECORD_PER_INSTANCE_SQL})", "CAST(r.instance_id AS VARCHAR)",
+    "r.context_timestamp * 1000", lambda c: f"CAST(r.{c} AS VARCHAR)"))
+
+_LATEST_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY md5(id)
+      ORDER BY epoch_us(received_at) // 1000 DESC, file_name COLLATE "C" DESC, line_no DESC) AS rn
+  FROM (SELECT file_name, line_no, received_at, f[1] AS id,
+          {", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(S.LOG_COLUMNS))}
+        FROM ({_SPLIT_LINES_SQL}) s
+        WHERE f[1] <> 'instance_id' AND len(f) >= 27) p) t
+WHERE rn = 1
+"""
+
+INGEST_LOG_LINES_SQL = _upsert_sql(_cells_from(
+    f"({_LATEST_LINES_SQL})", "r.id", "epoch_us(r.received_at) // 1000", lambda c: f"r.{c}"))
+
+
 # ------------------------------------------------------------------ the store
 
 def write_keyed_cells_job(spark: SparkSession, folder: str) -> DataFrame:
