@@ -369,6 +369,50 @@ FROM rows LEFT JOIN scaled USING (rid) GROUP BY rows.rid, rows.instance_id
 SCALE_UNIT_VARIANCE_SQL = _scaled_sql(S.SPARSE_LAYOUT)
 
 
+LABELED_EXAMPLES_SQL = f"""
+WITH raw AS (SELECT instance_id, is_trade, row_number() OVER () AS rid,
+               CAST({_DENSE_ARRAY_SQL} AS DOUBLE[]) AS f FROM ({_DENSE_ROWS_SQL}) d),
+cells AS (SELECT rid, instance_id, is_trade, unnest(range(1, 22)) AS j, unnest(f) AS x FROM raw),
+m AS (SELECT j, avg(x) AS mu, stddev_samp(x) AS sd FROM cells GROUP BY j)
+SELECT instance_id, CAST(is_trade AS DOUBLE) AS label,
+       list(CASE WHEN m.sd = 0 OR m.sd IS NULL THEN 0.0
+                 ELSE (x - m.mu) / m.sd END ORDER BY cells.j) AS features
+FROM cells JOIN m USING (j) GROUP BY rid, instance_id, is_trade
+"""
+
+_SCORE_DENSE_ROWS_SQL = _DENSE_ROWS_SQL.replace("ad_train_log", "ad_score_log")
+
+PERSIST_SCALER_SQL = f"""
+WITH train AS (SELECT unnest(range(1, 22)) AS j,
+                      unnest(CAST({_DENSE_ARRAY_SQL} AS DOUBLE[])) AS x
+               FROM ({_DENSE_ROWS_SQL}) d),
+m AS (SELECT j, avg(x) AS mu, stddev_samp(x) AS sd FROM train GROUP BY j),
+raw AS (SELECT instance_id, row_number() OVER () AS rid,
+               CAST({_DENSE_ARRAY_SQL} AS DOUBLE[]) AS f FROM ({_SCORE_DENSE_ROWS_SQL}) d),
+cells AS (SELECT rid, instance_id, unnest(range(1, 22)) AS j, unnest(f) AS x FROM raw)
+SELECT instance_id, list(CASE WHEN m.sd = 0 OR m.sd IS NULL THEN 0.0
+                              ELSE (x - m.mu) / m.sd END ORDER BY cells.j) AS features
+FROM cells JOIN m USING (j) GROUP BY rid, instance_id
+"""
+
+ONE_HOT_COLUMNS_SQL = """
+WITH rows AS (SELECT *, row_number() OVER () AS rid FROM ad_train_log
+              WHERE user_gender_id <> -1 AND user_occupation_id <> -1),
+occ AS (SELECT user_occupation_id AS v, row_number() OVER (ORDER BY user_occupation_id) - 1 AS i
+        FROM (SELECT DISTINCT user_occupation_id FROM rows) d),
+gen AS (SELECT user_gender_id AS v, row_number() OVER (ORDER BY user_gender_id) - 1 AS i
+        FROM (SELECT DISTINCT user_gender_id FROM rows) d),
+k AS (SELECT (SELECT count(*) FROM occ) AS no, (SELECT count(*) FROM gen) AS ng),
+slots AS (SELECT rid, instance_id, occ.i AS a, k.no + gen.i AS b, k.no + k.ng AS w
+          FROM rows JOIN occ ON occ.v = rows.user_occupation_id
+          JOIN gen ON gen.v = rows.user_gender_id, k)
+SELECT instance_id,
+  CAST(list_transform(range(w), lambda s: CASE WHEN s = a OR s = b THEN 1.0 ELSE 0.0 END)
+       AS DOUBLE[]) AS features
+FROM slots
+"""
+
+
 def assemble_dense_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 21-slot dense vector of each filtered row."""
     return assemble_dense(_train(spark, folder))
