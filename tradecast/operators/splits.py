@@ -21,12 +21,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradecast import schema as S
 from tradecast.functions.hashing import content_key, h32
+from tradecast.session import cut_lineage
 
 
 def weight_split_side(id_col: str = S.ID, salt: str = "11",
@@ -84,10 +84,13 @@ def hash_rank(df: DataFrame, cols: list[str], seed: str,
     h = F.xxhash64(F.lit(seed), F.col("_ckey"), F.col("_copy"))
     # Top bits of the hash as an unsigned bucket number; within a bucket the
     # hash with its sign bit flipped orders rows in the same unsigned order.
-    hashed = (numbered.withColumn("_h", h)
-              .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits))
-              .withColumn("_okey", F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)).cast("long")))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Checkpointed into the shared folder: the copy numbering is computed once
+    # for both the histogram and the ranking, and a lost executor re-reads
+    # the checkpoint instead of redoing the shuffles.
+    hashed = cut_lineage(numbered.withColumn("_h", h)
+                         .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits))
+                         .withColumn("_okey",
+                                     F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)).cast("long"))))
     group = [strata] if strata else []
     sizes = (hashed.groupBy(*[F.col(g) for g in group], "_bucket")
              .agg(F.count(F.lit(1)).alias("n")).collect())

@@ -216,6 +216,7 @@ def sparse_conversion_report(log: DataFrame, grid: list[float] | None = None,
                           test_log_loss=float(ll["log_loss"] or 0.0),
                           tuning=scores, spec=spec, holdout_probabilities=probs)
     train.unpersist()
+    sided.unpersist()
     return report
 
 
@@ -225,8 +226,7 @@ def draft_layout_report(log: DataFrame, layout: list[S.Block], holdout: float =
     exact holdout, default (C = 1) model on raw features, holdout probabilities."""
     rows = layout_rows(drop_missing_demographics(log), layout)
     spec = fit_layout(rows, layout)
-    sided = split_exact(rows, S.LOG_COLUMNS, holdout, "draft-holdout").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    sided = split_exact(rows, S.LOG_COLUMNS, holdout, "draft-holdout")
     train, m, enc, offsets, _ = scaled_training_table(
         sided.where(F.col("side") == "train"), spec, [S.ID], scale=False)
     model = fit_logistic_c(train, c, n=m.n)
