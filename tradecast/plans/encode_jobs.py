@@ -330,6 +330,22 @@ def _layout_sql_parts(layout: list[S.Block], where: str) -> tuple[str, str]:
     return "WITH " + ",\n".join(ctes), width
 
 
+def _slot_map_sql(layout: list[S.Block], where: str = "") -> str:
+    """(slot, feature, value) of every slot of a layout, in slot order."""
+    ctes, _ = _layout_sql_parts(layout, where)
+    parts, offset_terms = [], []
+    for i, (kind, c) in enumerate(layout):
+        off = " + ".join(offset_terms) if offset_terms else "0"
+        if kind == "number":
+            parts.append(f"SELECT CAST({off} AS INTEGER) AS slot, '{c}' AS feature, "
+                         f"CAST(NULL AS VARCHAR) AS value")
+            offset_terms.append("1")
+        else:
+            parts.append(f"SELECT CAST({off} + idx AS INTEGER), '{c}', value FROM v{i}")
+            offset_terms.append(f"(SELECT count(*) FROM v{i})")
+    return ctes + "\n" + " UNION ALL ".join(parts)
+
+
 def _assemble_sql(layout: list[S.Block], where: str = "") -> str:
     ctes, width = _layout_sql_parts(layout, where)
     return f"""{ctes}
@@ -343,6 +359,7 @@ FROM rows LEFT JOIN pairs USING (rid) GROUP BY rows.rid, rows.instance_id
 _DEMOGRAPHICS = "user_gender_id <> -1 AND user_occupation_id <> -1"
 
 ASSEMBLE_SPARSE_SQL = _assemble_sql(S.SPARSE_LAYOUT)
+LAYOUT_SLOT_MAP_SQL = _slot_map_sql(S.SPARSE_LAYOUT)
 ASSEMBLE_CATEGORICAL_SQL = _assemble_sql(S.CATEGORICAL_LAYOUT, _DEMOGRAPHICS)
 ASSEMBLE_MIXED_SQL = _assemble_sql(S.MIXED_LAYOUT, _DEMOGRAPHICS)
 

@@ -21,6 +21,7 @@ from tradecast.operators.models import (c_grid, choose_c, coefficient_rows, cros
                                         fit_logistic_c)
 from tradecast.operators.vocabulary import vocabulary_table
 from tradecast.operators.splits import split_exact
+from tradecast.plans import encode_jobs as E
 from tradecast.plans import sparse as SP
 from tradecast.plans.dense import (FIT_ON_TRAIN, dense_conversion_report, labeled_examples,
                                    run_dense)
@@ -283,6 +284,23 @@ def mixed_layout_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return SP.draft_layout_report(_train(spark, folder), S.MIXED_LAYOUT)
 
 
+def _dataset_shape_sql() -> str:
+    ctes, width = E._layout_sql_parts(S.SPARSE_LAYOUT, "")
+    return f"""{ctes},
+dense AS (SELECT CASE WHEN CAST('0x' || substr(md5('11:' || CAST(instance_id AS VARCHAR)), 1, 8)
+                             AS BIGINT) % 10000 < 7000 THEN 'train' ELSE 'test' END AS side
+          FROM ({_DENSE_ROWS_SQL}) d)
+SELECT 'dense' AS layout, (SELECT count(*) FROM dense) AS rows, 21 AS width,
+       (SELECT count(*) FROM dense WHERE side = 'test') AS test_rows
+UNION ALL
+SELECT 'sparse', (SELECT count(*) FROM rows), CAST({width} AS INTEGER),
+       CAST(ceil(0.1 * (SELECT count(*) FROM rows)) AS BIGINT)
+"""
+
+
+DATASET_SHAPE_SQL = _dataset_shape_sql()
+
+
 def dataset_shape_job(spark: SparkSession, folder: str) -> DataFrame:
     """Example count, width and test size of the dense and sparse training sets."""
     log = _train(spark, folder)

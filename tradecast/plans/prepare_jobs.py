@@ -222,6 +222,46 @@ def parse_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return accepted
 
 
+def _typed_field_sql(name: str, dtype) -> tuple[str, str]:
+    """(typed value, ok test) of one text field ``t_<name>`` in SQL."""
+    t = f"t_{name}"
+    empty = f"({t} IS NULL OR {t} = '')"
+    if dtype.typeName() in ("integer", "long"):
+        sql_type = "INTEGER" if dtype.typeName() == "integer" else "BIGINT"
+        value = (f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') "
+                 f"THEN TRY_CAST({t} AS {sql_type}) END")
+    elif dtype.typeName() == "double":
+        value = (f"CASE WHEN regexp_full_match({t}, "
+                 f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                 f"THEN TRY_CAST({t} AS DOUBLE) END")
+    else:
+        value = t
+    return (f"CASE WHEN {empty} THEN NULL ELSE {value} END AS {name}",
+            f"({empty} OR ({value}) IS NOT NULL)")
+
+
+def _read_ad_log_sql() -> str:
+    names = ", ".join(f"'{c}'" for c in S.LOG_COLUMNS)
+    texts = ", ".join(f"f[list_position(h, '{c}')] AS t_{c}" for c in S.LOG_COLUMNS)
+    typed = [_typed_field_sql(n, t) for n, t in S.LOG_FIELDS]
+    return f"""
+WITH clean AS (SELECT file_name, line_no,
+                      string_split(regexp_replace(line, '[ \r]+$', ''), ' ') AS f
+               FROM ad_raw_lines),
+hdr AS (SELECT file_name, any_value(f) AS h FROM clean
+        WHERE line_no = 1 AND f[1] = 'instance_id' GROUP BY file_name),
+body AS (SELECT c.file_name, c.line_no, c.f, coalesce(hdr.h, [{names}]) AS h
+         FROM clean c LEFT JOIN hdr USING (file_name) WHERE c.f[1] <> 'instance_id'),
+fields AS (SELECT file_name, line_no, len(f) AS nf, {texts} FROM body)
+SELECT file_name, line_no, {", ".join(v for v, _ in typed)}
+FROM fields
+WHERE nf = {len(S.LOG_COLUMNS)} AND {" AND ".join(ok for _, ok in typed)}
+"""
+
+
+READ_AD_LOG_SQL = _read_ad_log_sql()
+
+
 def read_ad_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed scan of the delivered lines; malformed lines quarantined."""
     accepted, rejected = text_log.read_ad_log(_lines(spark, folder))
