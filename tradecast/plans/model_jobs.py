@@ -178,22 +178,28 @@ def dense_report_from_raw_lines_job(spark: SparkSession, folder: str) -> DataFra
 # ------------------------------------------------------------------ sparse model
 
 def sparse_state(spark: SparkSession, folder: str) -> SP.SparseState:
-    """The sparse model state fitted on the labelled log of ``folder``."""
-    return SP.train_sparse_state(_train(spark, folder))
+    """The sparse model state of the labelled log of ``folder``.
+
+    Loaded from the registry when this exact data was fitted before,
+    otherwise fitted and registered.
+    """
+    return SP.fitted_sparse_state(spark, _train(spark, folder))
 
 
 def train_sparse_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the sparse model; returns its named coefficients."""
-    state = sparse_state(spark, folder)
+    log = _train(spark, folder)
+    state = SP.train_sparse_state(log)
     run = RunFolder(spark, "train_sparse_model")
     state.save(run.child("state"))
+    SP.StateRegistry(spark).register(SP.table_fingerprint(log), state)
     return SP.coefficient_table(spark, state)
 
 
 def training_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of labelled rows the sparse model classifies correctly."""
     log = _train(spark, folder)
-    return SP.training_accuracy(log, SP.train_sparse_state(log))
+    return SP.training_accuracy(log, SP.fitted_sparse_state(spark, log))
 
 
 def coefficient_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,17 +209,17 @@ def coefficient_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_new_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase probability of every scoring row under the saved sparse state."""
-    state = sparse_state(spark, folder)
-    run = RunFolder(spark, "score_new_log")
-    state.save(run.child("state"))
-    loaded = SP.SparseState.load(spark, run.child("state"))
-    return loaded.score(read_table(spark, folder, SCORE))
+    """Purchase probability of every scoring row under the saved sparse state.
+
+    The state is read back from the registry folder that training wrote;
+    scoring never writes the vocabulary.
+    """
+    return sparse_state(spark, folder).score(read_table(spark, folder, SCORE))
 
 
 def persist_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save and reload the sparse state; reloaded scores must equal in-memory ones."""
-    state = sparse_state(spark, folder)
+    state = SP.train_sparse_state(_train(spark, folder))
     run = RunFolder(spark, "persist_model")
     state.save(run.child("state"))
     loaded = SP.SparseState.load(spark, run.child("state"))

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from tradecast.operators.scaling import Moments, unit_variance_factors, unit_var
 from tradecast.operators.splits import split_exact, stratified_folds
 from tradecast.operators.vocabulary import (fit_layout_vocabulary, vocabulary_lists,
                                             vocabulary_table)
+from tradecast.session import checkpoint_root
 
 RAW = "raw_features"
 SCALED = "features"
@@ -153,6 +156,69 @@ def train_sparse_state(log: DataFrame, c: float = 1.0,
     return SparseState(spec, m, pipeline, offsets)
 
 
+def table_fingerprint(df: DataFrame) -> str:
+    """Order-free content fingerprint of a table: row count and hash sums.
+
+    One narrow pass with a map-side partial sum; two independent 64-bit
+    hashes make an accidental match of different tables negligible.
+    """
+    cols = [F.col(c) for c in df.columns]
+    r = df.agg(F.count(F.lit(1)).alias("n"),
+               F.sum(F.xxhash64(F.lit("a"), *cols).cast("decimal(38,0)")).alias("a"),
+               F.sum(F.xxhash64(F.lit("b"), *cols).cast("decimal(38,0)")).alias("b")).collect()[0]
+    return f"{int(r['n']):x}-{int(r['a'] or 0) & (2 ** 64 - 1):016x}-" \
+           f"{int(r['b'] or 0) & (2 ** 64 - 1):016x}"
+
+
+class StateRegistry:
+    """Fitted sparse states under the shared folder, keyed by training data.
+
+    A state is written to a fresh folder and then committed with a small
+    record naming it, so readers never see a half-written state and two
+    writers never overwrite each other.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or os.path.join(checkpoint_root(spark), "models", "sparse")
+
+    def _commit_path(self, key: str) -> str:
+        return os.path.join(self.root, key, "committed")
+
+    def lookup(self, key: str) -> SparseState | None:
+        try:
+            rows = self.spark.read.parquet(self._commit_path(key)).collect()
+        except AnalysisException:
+            return None
+        return SparseState.load(self.spark, rows[0]["path"]) if rows else None
+
+    def register(self, key: str, state: SparseState) -> str:
+        path = os.path.join(self.root, key, uuid.uuid4().hex)
+        state.save(path)
+        try:
+            self.spark.createDataFrame([(path,)], "path string").coalesce(1) \
+                .write.mode("errorifexists").parquet(self._commit_path(key))
+        except AnalysisException:
+            pass  # another run committed the same state first; both are valid
+        return path
+
+
+def fitted_sparse_state(spark: SparkSession, log: DataFrame,
+                        registry: StateRegistry | None = None) -> SparseState:
+    """The saved sparse state for ``log``.
+
+    Fitted and registered first when this data has no committed state yet;
+    either way the state returned is the one read back from its saved folder.
+    """
+    reg = registry or StateRegistry(spark)
+    key = table_fingerprint(log)
+    found = reg.lookup(key)
+    if found is not None:
+        return found
+    reg.register(key, train_sparse_state(log))
+    return reg.lookup(key)
+
+
 def coefficient_table(spark: SparkSession, state: SparseState) -> DataFrame:
     """(slot, feature, value, coefficient, scale) plus the intercept as slot -1."""
     coef = state.coefficients()
