@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from tradecast.plans import encode_jobs, model_jobs, prepare_jobs, text_jobs
+from tradecast.sources.tables import read_table
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -76,3 +77,12 @@ def test_split_by_weight_is_shared_by_an_id(spark, folder):
     sides = {}
     for r in rows:
         assert sides.setdefault(r.instance_id, r.side) == r.side
+
+
+def test_multi_hot_join_path_equals_encoder_path(spark, folder):
+    log = read_table(spark, folder, "ad_train_log")
+    a = encode_jobs.multi_hot_slots(log, "item_property_list")
+    b = encode_jobs.multi_hot_slots(log, "item_property_list", max_encoder_tokens=0)
+    def key(r):
+        return (r.instance_id, tuple(r.slots))
+    assert Counter(map(key, a.collect())) == Counter(map(key, b.collect()))

@@ -12,6 +12,7 @@ COLS = ["id", "label", "x"]
 
 
 def table(spark, parts):
+    # Made-up rows for the test, including one row repeated many times.
     rows = [(i % 37, int(i % 5 == 0), float(i % 11)) for i in range(400)]
     rows += [(999, 1, 1.0)] * 60  # one row repeated many times
     return spark.createDataFrame(rows, "id long, label int, x double").repartition(parts)

@@ -42,6 +42,7 @@ def test_typed_log_latest_version_writes_all_cells(spark):
 
 
 def _lines(spark):
+    # Made-up delivered lines for the test, with one short line per file.
     header = " ".join(S.LOG_COLUMNS)
 
     def line(i, price):

@@ -14,7 +14,7 @@ from tradecast import schema as S
 from tradecast.operators import vocabulary as V
 from tradecast.operators.filters import drop_missing, drop_missing_demographics
 from tradecast.operators.layouts import (DENSE_WIDTH, UNSEEN_ERROR, UNSEEN_IGNORE,
-                                         as_index_arrays, assemble_dense, dense_rows,
+                                         LayoutSpec, as_index_arrays, assemble_dense, dense_rows,
                                          dense_slot_exprs, layout_encoder, layout_rows,
                                          one_hot_fixed)
 from tradecast.operators.scaling import (Moments, array_moments, min_max_scale,
@@ -23,6 +23,7 @@ from tradecast.operators.scaling import (Moments, array_moments, min_max_scale,
 from tradecast.plans.dense import labeled_examples
 from tradecast.plans.outputs import RunFolder
 from tradecast.plans.sparse import RAW, fit_layout
+from tradecast.functions.tokens import split_tokens
 from tradecast.functions.vectors import vector_parts
 from tradecast.sources.tables import read_table
 
@@ -165,31 +166,45 @@ def one_hot_fitted_job(spark: SparkSession, folder: str) -> DataFrame:
     return one_hot_fitted_long(_train(spark, folder), read_table(spark, folder, SCORE))
 
 
-def multi_hot_slots(log: DataFrame, feature: str) -> DataFrame:
+# Token vocabularies up to this size are looked up inside the encoder (a
+# broadcast hash map); larger ones are joined by shuffle instead.
+MAX_ENCODER_TOKENS = 1_000_000
+
+
+def multi_hot_slots(log: DataFrame, feature: str,
+                    max_encoder_tokens: int = MAX_ENCODER_TOKENS) -> DataFrame:
     """(instance_id, slots): distinct vocabulary slots of each row's own tokens.
 
-    A binary ``CountVectorizerModel`` looks tokens up in a broadcast hash map
-    inside the JVM, so rows are never regrouped.
+    With a vocabulary of checked, bounded size a binary ``CountVectorizerModel``
+    looks tokens up in a broadcast hash map inside the JVM, so rows are never
+    regrouped.  Beyond the bound the tokens are joined to the vocabulary by
+    shuffle and regrouped per row (see ``multi_hot_slots_by_join``).
     """
-    spec = fit_layout(log, [("multihot", feature)])
+    vocab = V.fit_token_vocabulary(log, [feature]).cache()
+    if vocab.count() > max_encoder_tokens:
+        return multi_hot_slots_by_join(log, feature, vocab)
+    spec = LayoutSpec([("multihot", feature)], V.vocabulary_lists(vocab))
     enc = layout_encoder(spec, log, unseen=UNSEEN_IGNORE, output_col="v")
     return enc.transform(log).select(S.ID, vector_parts("v")["indices"].alias("slots"))
 
 
-def _multi_hot_sql(feature: str) -> str:
-    return f"""
-WITH vocab AS (SELECT value, idx FROM ({FIT_TOKEN_VOCABULARY_SQL}) t WHERE feature = '{feature}'),
-rows AS (SELECT row_number() OVER () AS rid, instance_id, {feature} AS l FROM ad_train_log),
-toks AS (SELECT rid, unnest(string_split(l, ';')) AS value FROM rows WHERE l IS NOT NULL),
-slots AS (SELECT rid, list_sort(list_distinct(list(idx))) AS slots
-          FROM toks JOIN vocab USING (value) GROUP BY rid)
-SELECT instance_id, coalesce(slots, CAST([] AS INTEGER[])) AS slots
-FROM rows LEFT JOIN slots USING (rid)
-"""
-
+def multi_hot_slots_by_join(log: DataFrame, feature: str, vocab: DataFrame) -> DataFrame:
+    """Multi-hot slots for vocabularies too large to hold in one task.
 
-MULTI_HOT_CATEGORIES_SQL = _multi_hot_sql("item_category_list")
-MULTI_HOT_PROPERTIES_SQL = _multi_hot_sql("item_property_list")
+    Rows with the same id and the same list have the same slots, so the
+    slots are computed once per distinct (id, list): its distinct tokens are
+    joined to the vocabulary by shuffle (adaptive execution splits a hot
+    token) and regrouped per key, a group bounded by one list.  Every row
+    then joins back to its key's slots; a NULL list gives an empty array.
+    """
+    rows = log.select(S.ID, F.col(feature).alias("_list"))
+    keys = rows.where(F.col("_list").isNotNull()).distinct()
+    toks = keys.select(S.ID, "_list",
+                       F.explode(F.array_distinct(split_tokens("_list"))).alias("value"))
+    slots = (toks.join(vocab.where(F.col("feature") == feature).select("value", "idx"), "value")
+             .groupBy(S.ID, "_list").agg(F.array_sort(F.collect_list("idx")).alias("slots")))
+    return (rows.join(slots, [S.ID, "_list"], "left")
+            .select(S.ID, F.coalesce("slots", F.array().cast("array<int>")).alias("slots")))
 
 
 def multi_hot_categories_job(spark: SparkSession, folder: str) -> DataFrame:
