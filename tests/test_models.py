@@ -75,5 +75,5 @@ def test_sparse_state_reaches_exact_optimum(spark):
     scales = np.array(state.scales())
     w = newton(X / scales, y, np.ones(width), intercept=True)
     got = np.array(state.coefficients())
-    assert np.max(np.abs(got - w[:-1])) < 1e-4
-    assert state.intercept == pytest.approx(w[-1], abs=1e-3)
+    assert np.max(np.abs(got - w[:-1])) < 1e-8
+    assert state.intercept == pytest.approx(w[-1], abs=1e-7)

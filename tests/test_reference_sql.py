@@ -76,7 +76,7 @@ def duck_by_folder(data_root):
 
 
 def test_pairs_found():
-    assert len(PAIRS) >= 30
+    assert len(PAIRS) >= 45
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])

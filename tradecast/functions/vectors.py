@@ -76,3 +76,20 @@ def vector_parts(vec: Column | str) -> Column:
         .otherwise(F.transform(sparse_keep, lambda p: p["x"]))
     return F.struct(size.alias("size"), indices.alias("indices"),
                     values.alias("values"))
+
+
+def linear_score(vec: Column | str, weights: list[float], intercept: float) -> Column:
+    """intercept + w·x for an ML vector column, touching only its nonzeros.
+
+    The weights are one array literal; each nonzero slot looks its weight up
+    by position, so the expression stays inside the JVM.
+    """
+    parts = vector_parts(vec)
+    wl = F.array(*[F.lit(float(x)) for x in weights])
+    pairs = F.arrays_zip(parts["indices"].alias("i"), parts["values"].alias("x"))
+    return F.aggregate(pairs, F.lit(float(intercept)),
+                       lambda acc, p: acc + p["x"] * F.element_at(wl, p["i"] + 1))
+
+
+def sigmoid(margin: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

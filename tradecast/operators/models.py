@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradecast.operators.newton import newton_refine
+
 # Tight tolerances so the fit lands on the optimum, not on an iteration count.
 EXACT_TOL = 1e-12
 EXACT_MAX_ITER = 2000
@@ -29,6 +31,9 @@ EXACT_MAX_ITER = 2000
 # with the exact tolerance.
 TUNING_TOL = 1e-4
 TUNING_MAX_ITER = 100
+# First-order solve that Newton steps then finish (see ``fit_logistic_c_exact``).
+WARM_START_TOL = 1e-6
+WARM_START_MAX_ITER = 300
 
 
 # Rows per partition of a cached fitting table.  Every solver iteration is a
@@ -145,3 +150,20 @@ def choose_c(scores: list[tuple[float, float]]) -> float:
     """Highest mean accuracy; the smallest c on ties."""
     best = max(a for _, a in scores)
     return min(c for c, a in scores if math.isclose(a, best, rel_tol=0.0, abs_tol=1e-12))
+
+
+def fit_logistic_c_exact(train: DataFrame, c: float, n: int | None = None,
+                         features: str = "features", label: str = "label"
+                         ) -> tuple[list[float], float]:
+    """(weights, intercept) of sum log loss + ||w||² / (2c) at the optimum.
+
+    MLlib's L-BFGS gets close; Newton steps on aggregated second-order
+    statistics finish the job (for layouts up to the Newton width bound).
+    """
+    # A looser first-order solve is enough as the starting point.
+    model = fit_logistic_c(train, c, n=n, features=features, label=label,
+                           tol=WARM_START_TOL, max_iter=WARM_START_MAX_ITER)
+    coef = model.coefficients.toArray()
+    w, b, _ = newton_refine(train, features, label, coef, float(model.intercept),
+                            penalty=[1.0 / c] * len(coef))
+    return [float(x) for x in w], float(b)

@@ -18,7 +18,8 @@ from tradecast.operators.filters import drop_missing_demographics
 from tradecast.operators.layouts import (DENSE_WIDTH, UNSEEN_ERROR, layout_encoder,
                                          layout_rows)
 from tradecast.operators.models import (c_grid, choose_c, coefficient_rows, cross_validate_c,
-                                        fit_logistic_c)
+                                        fit_logistic_c, fit_logistic_c_exact,
+                                        sized_for_fitting)
 from tradecast.operators.vocabulary import vocabulary_table
 from tradecast.operators.splits import split_exact
 from tradecast.plans import encode_jobs as E
@@ -274,10 +275,12 @@ def fit_logistic_default_job(spark: SparkSession, folder: str) -> DataFrame:
     spec = SP.fit_layout(rows, S.CATEGORICAL_LAYOUT)
     enc = layout_encoder(spec, rows, unseen=UNSEEN_ERROR, output_col=SP.SCALED)
     data = enc.transform(rows).select(F.col(S.LABEL).cast("double").alias("label"),
-                                      SP.SCALED).cache()
-    model = fit_logistic_c(data, 1.0)
+                                      SP.SCALED)
+    data = sized_for_fitting(data, rows.count()).cache()
+    coef, b = fit_logistic_c_exact(data, 1.0)
     data.unpersist()
-    return coefficient_rows(spark, model, with_intercept=True)
+    return spark.createDataFrame([(i, w) for i, w in enumerate(coef)] + [(-1, b)],
+                                 "slot int, coefficient double")
 
 
 def categorical_layout_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,19 +17,19 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecast import schema as S
+from tradecast.functions.vectors import linear_score, sigmoid
 from tradecast.operators.filters import drop_missing_demographics
 from tradecast.operators.layouts import (UNSEEN_IGNORE, LayoutSpec, layout_encoder,
                                          layout_rows, number_slot_positions)
 from tradecast.operators.metrics import accuracy, log_loss
 from tradecast.operators.models import (c_grid, choose_c, cross_validate_c, fit_logistic_c,
-                                        sized_for_fitting)
+                                        fit_logistic_c_exact, sized_for_fitting)
 from tradecast.operators.scaling import Moments, unit_variance_factors, unit_variance_scaler, \
     vector_moments
 from tradecast.operators.splits import split_exact, stratified_folds
@@ -58,44 +58,46 @@ def encode(rows: DataFrame, spec: LayoutSpec, unseen: str = UNSEEN_IGNORE,
 class SparseState:
     """Everything scoring needs: layout, vocabularies, scales and the model.
 
-    ``offsets`` are the means subtracted from number slots inside the
-    pipeline (see ``layout_encoder``); ``intercept`` reports the intercept
-    for uncentred slots.
+    ``pipeline`` maps log rows to scaled slot vectors; ``coef`` and
+    ``centred_intercept`` score them.  ``offsets`` are the means subtracted
+    from number slots inside the pipeline (see ``layout_encoder``);
+    ``intercept`` reports the intercept for uncentred slots.
     """
 
     spec: LayoutSpec
     moments: Moments
     pipeline: PipelineModel
     offsets: dict[str, float]
-
-    @property
-    def model(self) -> LogisticRegressionModel:
-        return self.pipeline.stages[-1]
+    coef: list[float]
+    centred_intercept: float
 
     def scales(self) -> list[float]:
         """Divisor of each slot (1 for constant slots)."""
         return [1.0 / f for f in unit_variance_factors(self.moments)]
 
     def coefficients(self) -> list[float]:
-        return [float(x) for x in self.model.coefficients.toArray()]
+        return list(self.coef)
 
     @property
     def intercept(self) -> float:
         """b of p = sigmoid(w·(x / scale) + b), with x the uncentred slots."""
-        w = self.coefficients()
         scales = self.scales()
         pos = number_slot_positions(self.spec)
-        shift = sum(w[pos[c]] * off / scales[pos[c]] for c, off in self.offsets.items())
-        return float(self.model.intercept) - shift
+        shift = sum(self.coef[pos[c]] * off / scales[pos[c]] for c, off in self.offsets.items())
+        return float(self.centred_intercept) - shift
+
+    def probability(self, vec_col: str = SCALED):
+        """p = 1 / (1 + exp(-(w·x + b))) of a scaled slot vector column."""
+        return sigmoid(linear_score(vec_col, self.coef, self.centred_intercept))
 
     def score(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """(keep..., probability) of every row: p = sigmoid(w·x + b)."""
+        """(keep..., probability) of every row, repeats included."""
         cols = keep if keep is not None else [S.ID]
         out = self.pipeline.transform(df)
-        return out.select(*cols, vector_to_array("probability")[1].alias("probability"))
+        return out.select(*cols, self.probability().alias("probability"))
 
     def save(self, path: str) -> None:
-        """Write vocabulary, scales, layout and pipeline under one new folder."""
+        """Write vocabulary, scales, layout, pipeline and weights under one new folder."""
         spark = SparkSession.getActiveSession()
         vocabulary_table(spark, self.spec.vocab).coalesce(1).write.mode("errorifexists") \
             .parquet(os.path.join(path, "vocabulary"))
@@ -105,6 +107,10 @@ class SparseState:
              for i, (k, c) in enumerate(self.spec.layout)],
             "block int, kind string, feature string, offset double")
         layout.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "layout"))
+        weights = spark.createDataFrame(
+            [(i, float(w)) for i, w in enumerate(self.coef)]
+            + [(-1, float(self.centred_intercept))], "slot int, weight double")
+        weights.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "weights"))
         self.pipeline.save(os.path.join(path, "pipeline"))
 
     @staticmethod
@@ -116,7 +122,11 @@ class SparseState:
         vocab = vocabulary_lists(spark.read.parquet(os.path.join(path, "vocabulary")))
         moments = Moments.load(spark, os.path.join(path, "scaler"))
         pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
-        return SparseState(LayoutSpec(layout, vocab), moments, pipeline, offsets)
+        weights = {r["slot"]: r["weight"]
+                   for r in spark.read.parquet(os.path.join(path, "weights")).collect()}
+        coef = [weights[i] for i in range(len(weights) - 1)]
+        return SparseState(LayoutSpec(layout, vocab), moments, pipeline, offsets, coef,
+                           weights[-1])
 
 
 def _label(df: DataFrame) -> DataFrame:
@@ -150,10 +160,10 @@ def train_sparse_state(log: DataFrame, c: float = 1.0,
     rows = layout_rows(log, layout)
     spec = fit_layout(rows, layout)
     train, m, enc, offsets, scaler = scaled_training_table(rows, spec, [])
-    model = fit_logistic_c(train, c, n=m.n)
+    coef, b = fit_logistic_c_exact(train, c, n=m.n)
     train.unpersist()
-    pipeline = PipelineModel(list(enc.stages) + [scaler, model])
-    return SparseState(spec, m, pipeline, offsets)
+    pipeline = PipelineModel(list(enc.stages) + [scaler])
+    return SparseState(spec, m, pipeline, offsets, coef, b)
 
 
 def table_fingerprint(df: DataFrame) -> str:
@@ -170,6 +180,10 @@ def table_fingerprint(df: DataFrame) -> str:
            f"{int(r['b'] or 0) & (2 ** 64 - 1):016x}"
 
 
+# Version of the saved state's folder layout; part of the registry path.
+STATE_FORMAT = "v2"
+
+
 class StateRegistry:
     """Fitted sparse states under the shared folder, keyed by training data.
 
@@ -180,7 +194,8 @@ class StateRegistry:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or os.path.join(checkpoint_root(spark), "models", "sparse")
+        self.root = root or os.path.join(checkpoint_root(spark), "models", "sparse",
+                                         STATE_FORMAT)
 
     def _commit_path(self, key: str) -> str:
         return os.path.join(self.root, key, "committed")
@@ -231,8 +246,10 @@ def coefficient_table(spark: SparkSession, state: SparseState) -> DataFrame:
 
 
 def training_accuracy(log: DataFrame, state: SparseState) -> DataFrame:
+    """(rows, accuracy) of the state's predictions (p > 0.5) on the log's rows."""
     rows = layout_rows(log, state.spec.layout)
-    scored = state.pipeline.transform(_label(rows))
+    scored = state.pipeline.transform(_label(rows)).withColumn(
+        "prediction", (state.probability() > 0.5).cast("double"))
     return accuracy(scored, "label", "prediction")
 
 
