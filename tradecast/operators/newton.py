@@ -94,7 +94,7 @@ def _summed(stats: DataFrame, size: int) -> np.ndarray:
 
 def newton_refine(df: DataFrame, features: str, label: str, coef: np.ndarray,
                   intercept: float, penalty: np.ndarray, fit_intercept: bool = True,
-                  max_steps: int = 8, tol: float = 1e-9) -> tuple[np.ndarray, float, int]:
+                  max_steps: int = 8, tol: float = 1e-7) -> tuple[np.ndarray, float, int]:
     """Newton steps on sum of log losses + 0.5 · Σ penalty_j w_j².
 
     Starts from (coef, intercept) and returns the refined pair and the number

@@ -188,11 +188,11 @@ def sparse_state(spark: SparkSession, folder: str) -> SP.SparseState:
 
 
 def train_sparse_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the sparse model; returns its named coefficients."""
+    """Fit the sparse model and save vocabulary, scales, encoder and weights
+    in the state registry; returns its named coefficients."""
     log = _train(spark, folder)
     state = SP.train_sparse_state(log)
-    run = RunFolder(spark, "train_sparse_model")
-    state.save(run.child("state"))
+    # The registry folder is the written state that scoring jobs load.
     SP.StateRegistry(spark).register(SP.table_fingerprint(log), state)
     return SP.coefficient_table(spark, state)
 
