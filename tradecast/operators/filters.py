@@ -80,10 +80,6 @@ def latest_record_per_instance(df: DataFrame, cols: list[str] = S.LOG_COLUMNS,
     )
 
 
-# Rules of the dense job's validation, tested in this order.
-QUARANTINE_RULES = ["missing", "bad_gender", "bad_occupation", "null_feature"]
-
-
 def dense_rule_violation(missing: int = S.MISSING) -> Column:
     """The first dense-job rule a row breaks, or NULL when it passes."""
     other = [c for c in S.DENSE_INPUTS if c not in S.DENSE_REQUIRED]

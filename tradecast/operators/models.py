@@ -17,7 +17,6 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,10 +90,6 @@ def coefficient_rows(spark: SparkSession, model: LogisticRegressionModel,
     return spark.createDataFrame(rows, "slot int, coefficient double")
 
 
-def probability_of_one(df: DataFrame, prob_col: str = "probability") -> DataFrame:
-    return df.withColumn("p1", vector_to_array(F.col(prob_col))[1])
-
-
 def c_grid(low_exp: float = -4.0, high_exp: float = 1.0, count: int = 50) -> list[float]:
     """Log-spaced grid 10^(low + (high - low) k / (count - 1)), k = 0..count-1."""
     if count == 1:

@@ -34,7 +34,6 @@ from tradecast.sources.tables import read_table
 
 TRAIN = "ad_train_log"
 SCORE = "ad_score_log"
-REPORT_SCHEMA = "metric string, label int, predicted int, value double"
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,6 @@ shuffle, so it runs the same on a batch table or a stream.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 from dataclasses import dataclass
@@ -46,14 +45,6 @@ def fit_layout(rows: DataFrame, layout: list[S.Block]) -> LayoutSpec:
     return LayoutSpec(layout, vocabulary_lists(fit_layout_vocabulary(rows, layout)))
 
 
-def encode(rows: DataFrame, spec: LayoutSpec, unseen: str = UNSEEN_IGNORE,
-           keep: list[str] | None = None) -> DataFrame:
-    """(keep..., raw_features) of ``rows`` in ``spec``'s layout."""
-    enc = layout_encoder(spec, rows, unseen=unseen, output_col=RAW)
-    cols = keep if keep is not None else [S.ID, S.LABEL]
-    return enc.transform(rows).select(*cols, RAW)
-
-
 @dataclass
 class SparseState:
     """Everything scoring needs: layout, vocabularies, scales and the model.
@@ -345,5 +336,3 @@ def checksum(df: DataFrame, cols: list[str]) -> tuple[int, int]:
     return int(r["n"]), int(r["s"] or 0)
 
 
-def holdout_size(n: int, fraction: float) -> int:
-    return math.ceil(fraction * n - 1e-9)
