@@ -165,7 +165,9 @@ def records_from_raw_lines(spark: SparkSession, folder: str, run: RunFolder) ->
     accepted, rejected = text_log.cast_numeric(records, keep=["row_key"], fields=needed,
                                                id_col="id")
     run.write(rejected, "rejected_records")
-    return accepted.withColumn(S.LABEL, F.col(S.LABEL).cast("int"))
+    # Written once: the dense job reads these records several times.
+    return run.write_and_read(accepted.withColumn(S.LABEL, F.col(S.LABEL).cast("int")),
+                              "records")
 
 
 def dense_report_from_raw_lines_job(spark: SparkSession, folder: str) -> DataFrame:
