@@ -8,7 +8,9 @@ slot's sample deviation, which is the dense model's L2 in standardized units.
 
 Each fit is L-BFGS over cached data: every iteration is one distributed
 gradient aggregation (``treeAggregate``), so the data never leaves the
-executors.  Cross-validation runs its independent fits concurrently.
+executors.  Fits that must land on the optimum of a C-penalised objective
+are finished with Newton steps (``tradecast.operators.newton``).
+Cross-validation runs its independent fits concurrently.
 """
 
 from __future__ import annotations

@@ -5,8 +5,9 @@ Plan: one scan of the log with the four filter predicates pushed into
 Parquet, a narrow projection to the 21-slot array, one aggregation for the
 standardization moments, a narrow standardize-and-split projection that is
 cached once, then L-BFGS over the cached training side and a narrow scoring
-pass over the test side.  The only shuffle is the metrics' grouped count,
-which reduces to four rows map-side.
+pass over the test side.  Apart from spreading a single-split scan, the
+only shuffles are aggregations that reduce map-side to a handful of rows
+(moments, solver gradients, the metrics' grouped count).
 """
 
 from __future__ import annotations
