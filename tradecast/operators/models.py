@@ -111,12 +111,17 @@ def cross_validate_c(data: DataFrame, grid: list[float], folds: int = 3,
     (c, fold) fit is an independent Spark job submitted concurrently.
     """
     n = data.count()
+    # Rows are ordered by content inside each partition, so the solver sums
+    # gradients in the same order whatever the upstream partitioning was:
+    # loosely converged fits, and the accuracies that rank C, are then
+    # reproducible from run to run.
+    order = [F.col(label), F.to_json(F.struct(F.col(features)))]
     fold_sets = []
     for k in range(folds):
-        tr = sized_for_fitting(data.where(F.col(fold_col) != k).select(features, label),
-                               n).cache()
-        te = sized_for_fitting(data.where(F.col(fold_col) == k).select(features, label),
-                               n).cache()
+        tr = sized_for_fitting(data.where(F.col(fold_col) != k).select(features, label), n) \
+            .sortWithinPartitions(*order).cache()
+        te = sized_for_fitting(data.where(F.col(fold_col) == k).select(features, label), n) \
+            .cache()
         fold_sets.append((tr, te, tr.count(), te.count()))
 
     def run(job):
