@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from tradecast.operators import vocabulary as V
 from tradecast.plans import encode_jobs, model_jobs, prepare_jobs, text_jobs
 from tradecast.sources.tables import read_table
 
@@ -86,3 +87,11 @@ def test_multi_hot_join_path_equals_encoder_path(spark, folder):
     def key(r):
         return (r.instance_id, tuple(r.slots))
     assert Counter(map(key, a.collect())) == Counter(map(key, b.collect()))
+
+
+def test_vocabulary_numbering_across_tasks_equals_window(spark, folder):
+    log = read_table(spark, folder, "ad_train_log")
+    for fit in (V.fit_vocabulary, V.fit_token_vocabulary):
+        a = sorted(map(tuple, fit(log).collect()))
+        b = sorted(map(tuple, fit(log, window_max=0).collect()))
+        assert a == b

@@ -6,7 +6,8 @@ numeric features sort as numbers, tokens by the bytes of their text.
 
 Learning a vocabulary is one distributed ``distinct`` (map-side partial
 aggregation, so hot values cost one row per partition) followed by a
-numbering window over the already-distinct values, partitioned by feature.
+numbering window over the already-distinct values, partitioned by feature;
+very large vocabularies are ranked across tasks instead.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradecast import schema as S
 from tradecast.functions.tokens import split_tokens
+from tradecast.session import cut_lineage
 
 VOCAB_COLUMNS = ["feature", "value", "idx"]
 
@@ -24,12 +26,56 @@ VOCAB_COLUMNS = ["feature", "value", "idx"]
 MAX_VOCABULARY_ENTRIES = 5_000_000
 
 
-def _numbered(distinct_values: DataFrame) -> DataFrame:
+# Up to this many distinct values a feature is numbered by one window task;
+# larger vocabularies are ranked across tasks (see ``_ranked_across_tasks``).
+WINDOW_NUMBERING_MAX = 1_000_000
+
+
+def _numbered(distinct_values: DataFrame,
+              window_max: int = WINDOW_NUMBERING_MAX) -> DataFrame:
+    """Number each feature's distinct values 0, 1, 2, ... in sort order.
+
+    The distinct values are checkpointed once, so sizing them does not repeat
+    the pass over the log.
+    """
+    distinct_values = cut_lineage(distinct_values)
+    largest = distinct_values.groupBy("feature").count().agg(F.max("count")).collect()[0][0]
+    if largest is not None and largest > window_max:
+        return _ranked_across_tasks(distinct_values)
     w = Window.partitionBy("feature").orderBy("sort_key", "value")
     return distinct_values.select(
         "feature", "value", (F.row_number().over(w) - 1).cast("int").alias("idx"))
 
 
+def _ranked_across_tasks(distinct_values: DataFrame) -> DataFrame:
+    """Numbering of very large vocabularies without one task per feature.
+
+    The values are range-partitioned and sorted by (feature, sort key,
+    value) and checkpointed, so partition ids are stable; each partition's
+    count per feature becomes an offset (a table of partitions × features),
+    and a value's number is its offset plus its position in its partition.
+    """
+    order = ["feature", "sort_key", "value"]
+    parts = max(1, distinct_values.sparkSession.sparkContext.defaultParallelism)
+    ordered = cut_lineage(distinct_values.repartitionByRange(parts, *order)
+                          .sortWithinPartitions(*order)
+                          .withColumn("_pid", F.spark_partition_id()))
+    counts = sorted((r["_pid"], r["feature"], r["n"]) for r in
+                    ordered.groupBy("_pid", "feature").agg(F.count(F.lit(1)).alias("n"))
+                    .collect())
+    seen: dict[str, int] = {}
+    offsets = []
+    for pid, feature, n in counts:
+        offsets.append((pid, feature, seen.get(feature, 0)))
+        seen[feature] = seen.get(feature, 0) + n
+    offs = distinct_values.sparkSession.createDataFrame(
+        offsets, "_pid int, feature string, _off long")
+    w = Window.partitionBy("_pid", "feature").orderBy("sort_key", "value")
+    return (ordered.withColumn("_pos", F.row_number().over(w) - 1)
+            .join(F.broadcast(offs), ["_pid", "feature"])
+            .select("feature", "value", (F.col("_off") + F.col("_pos")).cast("int").alias("idx")))
+
+
 def value_pairs(df: DataFrame, features: list[str]) -> DataFrame:
     """Unpivot one-hot features to (feature, value text, numeric sort key).
 
@@ -61,19 +107,20 @@ def token_pairs(df: DataFrame, features: list[str], distinct_per_row: bool = Fal
                     F.explode("p.tokens").alias("value")))
 
 
-def fit_vocabulary(df: DataFrame, features: list[str] = S.ONE_HOT_FEATURES) -> DataFrame:
+def fit_vocabulary(df: DataFrame, features: list[str] = S.ONE_HOT_FEATURES,
+                   window_max: int = WINDOW_NUMBERING_MAX) -> DataFrame:
     """Distinct non-NULL values per feature, ascending as numbers, numbered from 0."""
     distinct_values = value_pairs(df, features).distinct()
-    return _numbered(distinct_values)
+    return _numbered(distinct_values, window_max)
 
 
-def fit_token_vocabulary(df: DataFrame,
-                         features: list[str] = S.TOKEN_FEATURES) -> DataFrame:
+def fit_token_vocabulary(df: DataFrame, features: list[str] = S.TOKEN_FEATURES,
+                         window_max: int = WINDOW_NUMBERING_MAX) -> DataFrame:
     """Distinct tokens per list feature, ascending by byte order, numbered from 0."""
     distinct_values = (token_pairs(df, features, distinct_per_row=True)
                        .distinct()
                        .withColumn("sort_key", F.lit(None).cast("decimal(38,9)")))
-    return _numbered(distinct_values)
+    return _numbered(distinct_values, window_max)
 
 
 def fit_layout_vocabulary(df: DataFrame, layout: list[S.Block]) -> DataFrame:
