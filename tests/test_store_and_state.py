@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tradecast import schema as S
 from tradecast.plans.outputs import RunFolder
 from tradecast.plans.prepare_jobs import ingest_lines
-from tradecast.plans.sparse import SparseState, checksum, train_sparse_state
+from tradecast.plans.sparse import (SparseState, StateRegistry, checksum, fitted_sparse_state,
+                                    table_fingerprint, train_sparse_state)
 from tradecast.sources import keyed_store as store
 from tradecast.streaming.ingest import StoreIngest, final_store, start_ingest
 from tradecast.streaming.score import start_scoring
@@ -111,3 +112,23 @@ def test_stream_scoring_equals_batch_scoring(spark):
     assert streamed.count() == score.count()
     assert checksum(streamed, [S.ID, "probability"]) == \
         checksum(state.score(score), [S.ID, "probability"])
+
+
+def test_fingerprint_ignores_partitioning_and_sees_changes(spark):
+    log = sparse_log(spark, seed=7)
+    assert table_fingerprint(log.repartition(3)) == table_fingerprint(log.repartition(7))
+    changed = log.withColumn("item_price_level",
+                             F.when(F.col(S.ID) == 0, F.lit(99)).otherwise(F.col("item_price_level")))
+    assert table_fingerprint(changed) != table_fingerprint(log)
+
+
+def test_registry_returns_the_committed_state(spark):
+    log = sparse_log(spark, seed=8)
+    reg = StateRegistry(spark, RunFolder(spark, "test-registry").child("models"))
+    assert reg.lookup(table_fingerprint(log)) is None
+    first = fitted_sparse_state(spark, log, reg)
+    again = reg.lookup(table_fingerprint(log))
+    assert again is not None
+    assert again.coefficients() == first.coefficients()
+    assert checksum(first.score(log), [S.ID, "probability"]) == \
+        checksum(again.score(log), [S.ID, "probability"])
