@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecast.llm.exact_dedup import exact_groups
+from tradecast.llm.secrets import find_secrets
 from tradecast.llm.url_rules import judge_urls
 from tradecast.sources.tables import table_path
 
@@ -21,6 +22,8 @@ URL_RULES = [
     ("block", "com", "/de/"),
 ]
 
+BASIC_SECRETS = ("assign", "access", "hex")
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -38,3 +41,19 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     groups = exact_groups(_table(spark, folder, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept",
                          F.col("digest").alias("text_sha256"))
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate secrets in every document.
+
+    ``base_sha256`` is a digest of the spans of the three basic kinds, ``spans``
+    lists those of all kinds, both as ``kind:start:end`` joined by commas.
+    """
+    found = find_secrets(_table(spark, folder, "documents"))
+    basic = F.filter("spans", lambda s: s["kind"].isin(*BASIC_SECRETS))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in BASIC_SECRETS]
+    return found.select("doc_id", *counts, F.sha2(listed(basic).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
