@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecast.llm.exact_dedup import exact_groups
+from tradecast.llm.labelled import fold, labelled_sample
 from tradecast.llm.secrets import find_secrets
+from tradecast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tradecast.llm.url_rules import judge_urls
 from tradecast.sources.tables import table_path
 
@@ -53,7 +55,21 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     basic = F.filter("spans", lambda s: s["kind"].isin(*BASIC_SECRETS))
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in BASIC_SECRETS]
     return found.select("doc_id", *counts, F.sha2(listed(basic).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The production toxicity model: learned from at most 10,000 labelled documents of each class."""
+    sample = labelled_sample(_table(spark, folder, "documents").select("doc_id", "text"),
+                             _table(spark, folder, "labels"), "toxic", fold("doc_id", 3) != 1, 10_000)
+    return fit_toxicity(sample)
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a third of the ids is never learned from."""
+    scored = score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
