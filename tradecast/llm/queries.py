@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradecast.llm.decontamination import find_passages, hit_words, is_contaminated
 from tradecast.llm.exact_dedup import exact_groups
+from tradecast.llm.html_text import extract_text
 from tradecast.llm.labelled import fold, labelled_sample
+from tradecast.llm.quality import fit_quality, score_quality
 from tradecast.llm.secrets import find_secrets
 from tradecast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tradecast.llm.url_rules import judge_urls
@@ -73,3 +76,28 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; a third of the ids is never learned from."""
     scored = score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality with rules learned from at most 10,000 labelled ones of each class."""
+    documents = _table(spark, folder, "documents")
+    sample = labelled_sample(documents.select("doc_id", "text"), _table(spark, folder, "labels"),
+                             "quality", fold("doc_id", 5) != 0, 10_000)
+    scored = score_quality(documents, fit_quality(sample))
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    # The url travels as part of the id, so that no join is needed.
+    found = extract_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is made of benchmark passages, and of which items."""
+    found = find_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        is_contaminated().alias("contaminated"))
