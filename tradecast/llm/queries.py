@@ -6,6 +6,8 @@ returns one row for every row of that table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from tradecast.llm.decontamination import find_passages, hit_words, is_contamina
 from tradecast.llm.exact_dedup import exact_groups
 from tradecast.llm.html_text import extract_text
 from tradecast.llm.labelled import fold, labelled_sample
+from tradecast.llm.language_model import score_texts
 from tradecast.llm.quality import fit_quality, score_quality
 from tradecast.llm.secrets import find_secrets
+from tradecast.llm.subwords import encode_and_decode
 from tradecast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tradecast.llm.url_rules import judge_urls
 from tradecast.sources.tables import table_path
@@ -101,3 +105,22 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         is_contaminated().alias("contaminated"))
+
+
+def _tokenizer_definition() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into subword ids and decode it again, as digests."""
+    coded = encode_and_decode(_table(spark, folder, "documents"), _tokenizer_definition())
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model; a seventh of the ids is never learned from."""
+    scored = score_texts(_table(spark, folder, "documents"), fold("doc_id", 7) != 2)
+    return scored.withColumn("held_out", fold("doc_id", 7) == 2)
