@@ -16,6 +16,7 @@ from tradecast.llm.exact_dedup import exact_groups
 from tradecast.llm.html_text import extract_text
 from tradecast.llm.labelled import fold, labelled_sample
 from tradecast.llm.language_model import score_texts
+from tradecast.llm.ngram_join import near_duplicates
 from tradecast.llm.quality import fit_quality, score_quality
 from tradecast.llm.secrets import find_secrets
 from tradecast.llm.subwords import encode_and_decode
@@ -107,14 +108,15 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         is_contaminated().alias("contaminated"))
 
 
-def _tokenizer_definition() -> str:
+def tokenizer_definition() -> str:
+    """The production tokenizer's JSON text, from the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return file.read()
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into subword ids and decode it again, as digests."""
-    coded = encode_and_decode(_table(spark, folder, "documents"), _tokenizer_definition())
+    coded = encode_and_decode(_table(spark, folder, "documents"), tokenizer_definition())
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -124,3 +126,8 @@ def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a language model; a seventh of the ids is never learned from."""
     scored = score_texts(_table(spark, folder, "documents"), fold("doc_id", 7) != 2)
     return scored.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class, class size and number of similar documents of every document."""
+    return near_duplicates(_table(spark, folder, "documents"))
