@@ -10,6 +10,7 @@ all texts is still one entry for each chunk, so no bucket is hot.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,26 @@ def with_place(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_part", F.spark_partition_id())
 
 
+@cache
+def compressor() -> zstandard.ZstdCompressor:
+    """One compressor for each Python process; making one costs more than using it."""
+    return zstandard.ZstdCompressor(level=1)
+
+
+@cache
+def decompressor() -> zstandard.ZstdDecompressor:
+    return zstandard.ZstdDecompressor()
+
+
 def packed(values: np.ndarray) -> bytes:
     """An array of numbers below 2**32, its bytes by significance, compressed."""
     planes = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return compressor().compress(planes.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """The numbers of ``packed`` as int64."""
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(decompressor().decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1).astype(np.int64)
 
 

@@ -14,12 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradecast.llm.chunks import bucket_count, gathered, groups, packed, unpacked, with_place
+from tradecast.llm.chunks import (bucket_count, compressor, decompressor, gathered, groups, packed, unpacked,
+                                   with_place)
 from tradecast.llm.text import pieces
 
 #: Unicode white space as the tokenizer's patterns mean it.
@@ -70,69 +72,78 @@ def encode_and_decode(docs: DataFrame, definition: str, id_column: str = "doc_id
     n_buckets = bucket_count(docs)
     kind = docs.schema[id_column].dataType.simpleString()
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, n = Splitter(definition), 0
-        for batch in batches:
-            for piece in pieces(batch):
-                numbers: dict[str, int] = {}
-                texts = [np.array([numbers.setdefault(w, len(numbers)) for w in splitter.split(t or "")], np.int64)
-                         for t in piece.column(1).to_pylist()]
-                words = np.array(list(numbers), object)
-                bucket = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % n_buckets for w in numbers], np.int32)
-                order = np.argsort(bucket, kind="stable")
-                place = np.empty(len(order), np.int64)
-                place[order] = np.arange(len(order))
-                used, first = np.unique(bucket[order], return_index=True)
-                questions = np.split(words[order], first[1:]) if len(order) else []
-                name, n = f"{piece.column(2)[0]}-{n}", n + 1
-                rows = piece.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * (len(used) + rows)),
-                     pa.array([*used.tolist(), *([n_buckets] * rows)], pa.int32()),
-                     pa.array([q.tolist() for q in questions] + [None] * rows, pa.list_(pa.string())),
-                     pa.concat_arrays([pa.nulls(len(used), piece.column(0).type), piece.column(0)]),
-                     pa.array([None] * len(used) + [packed(place[t]) for t in texts], pa.binary())],
-                    names=["chunk", "bucket", "words", "id", "data"])
+    def split(questions: bool):
+        """Cut chunks and return either their questions or their texts as word numbers."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            splitter, n = Splitter(definition), 0
+            for batch in batches:
+                for piece in pieces(batch):
+                    numbers: dict[str, int] = {}
+                    texts = [[numbers.setdefault(w, len(numbers)) for w in splitter.split(t or "")]
+                             for t in piece.column(1).to_pylist()]
+                    bucket = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % n_buckets for w in numbers], np.int64)
+                    name, n = f"{piece.column(2)[0]}-{n}", n + 1
+                    if questions:
+                        order = np.argsort(bucket, kind="stable")
+                        used, first = np.unique(bucket[order], return_index=True)
+                        words = np.array(list(numbers), object)[order]
+                        asked = [compressor().compress("\n".join(w.tolist()).encode("utf-8", "surrogatepass"))
+                                 for w in np.split(words, first[1:])] if len(order) else []
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([name] * len(used), pa.string()), pa.array(used, pa.int32()), pa.array(asked, pa.binary())],
+                            names=["chunk", "bucket", "words"])
+                    else:
+                        # The words' buckets give the order in which the answers come back.
+                        data = [packed(bucket), *(packed(np.array(t, np.int64)) for t in texts)]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([name] * len(data)), pa.array([n_buckets] + [n_buckets + 1] * len(texts), pa.int32()),
+                             pa.concat_arrays([pa.nulls(1, piece.column(0).type), piece.column(0)]),
+                             pa.array(data, pa.binary())], names=["chunk", "bucket", "id", "data"])
+
+        return run
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = plain_tokenizer(definition)
         for group in groups(batches, "bucket"):
-            asked = group.column("words").combine_chunks()
-            once = asked.flatten().dictionary_encode()
-            once = once.combine_chunks() if isinstance(once, pa.ChunkedArray) else once
-            found = tokenizer.encode_batch(once.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary()).take(once.indices)
-            answers = pa.ListArray.from_arrays(
-                np.concatenate([[0], np.cumsum(asked.value_lengths().to_numpy())]).astype(np.int32), ids)
+            asked = [decompressor().decompress(w).decode("utf-8", "surrogatepass").split("\n")
+                     for w in group.column("words").to_pylist()]
+            once = list(dict.fromkeys(w for words in asked for w in words))
+            ids = {w: e.ids for w, e in zip(once, tokenizer.encode_batch(once, add_special_tokens=False), strict=True)}
             yield pa.RecordBatch.from_arrays(
-                [group.column("chunk").combine_chunks(), group.column("bucket").combine_chunks(), answers],
-                names=["chunk", "bucket", "ids"])
+                [group.column("chunk").combine_chunks(), group.column("bucket").combine_chunks(),
+                 pa.array([packed(np.array([len(ids[w]) for w in words])) for words in asked], pa.binary()),
+                 pa.array([packed(np.array([i for w in words for i in ids[w]], np.int64)) for words in asked], pa.binary())],
+                names=["chunk", "bucket", "counts", "data"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = plain_tokenizer(definition)
         piece_of = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
         for chunk in groups(batches, "chunk"):
-            asked = chunk.filter(pa.compute.less(chunk.column("bucket"), n_buckets)).column("ids").combine_chunks()
-            coded = np.array([*asked.flatten().to_pylist(), None], object)
-            shown = np.array([" ".join([piece_of[i] for i in np.frombuffer(c, "<u4").tolist()])
-                              for c in coded[:-1]] + [None], object)
-            texts = chunk.filter(pa.compute.equal(chunk.column("bucket"), n_buckets))
-            for part in texts.to_batches(max_chunksize=256):
-                ids, decoded = [], []
-                for data in part.column("data").to_pylist():
-                    at = unpacked(data)
-                    if len(at) and at.max() >= len(coded) - 1:
-                        raise RuntimeError("the documents changed between two reads")
-                    ids.append(b"".join(coded[at].tolist()))
-                    decoded.append(" ".join([s for s in shown[at].tolist() if s]))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                                                 names=[id_column, "ids", "decoded"])
-
-    texts = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"))
-    cut = with_place(texts).mapInArrow(
-        split, f"chunk string, bucket int, words array<string>, id {kind}, data binary")
-    answers = gathered(cut.where(F.col("bucket") < n_buckets).select("chunk", "bucket", "words"), "bucket").mapInArrow(
-        encode, "chunk string, bucket int, ids array<binary>")
-    texts = cut.where(F.col("bucket") == n_buckets).select("chunk", "bucket", "id", "data")
-    return gathered(answers.unionByName(texts, allowMissingColumns=True), "chunk", "bucket").mapInArrow(
+            part = chunk.column("bucket")
+            bucket = unpacked(chunk.filter(pc.equal(part, n_buckets)).column("data")[0].as_py())
+            answers = chunk.filter(pc.less(part, n_buckets))
+            none = [np.zeros(0, np.int64)]
+            counts = np.concatenate(none + [unpacked(c) for c in answers.column("counts").to_pylist()])
+            ids = np.concatenate(none + [unpacked(d) for d in answers.column("data").to_pylist()])
+            if len(counts) != len(bucket):
+                raise RuntimeError("the documents changed between two reads")
+            ends = np.cumsum(counts)
+            place = np.argsort(np.argsort(bucket, kind="stable"), kind="stable")
+            spans = list(zip((ends - counts)[place].tolist(), ends[place].tolist(), strict=True))
+            raw, names = ids.astype("<u4").tobytes(), [piece_of[i] for i in ids.tolist()]
+            coded = [raw[4 * a:4 * b] for a, b in spans]
+            shown = [" ".join(names[a:b]) for a, b in spans]
+            for rows in chunk.filter(pc.greater(part, n_buckets)).to_batches(max_chunksize=256):
+                texts = [unpacked(d).tolist() for d in rows.column("data").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id"), pa.array([b"".join([coded[w] for w in t]) for t in texts], pa.binary()),
+                     pa.array([" ".join([shown[w] for w in t if shown[w]]) for t in texts], pa.string())],
+                    names=[id_column, "ids", "decoded"])
+
+    texts = with_place(docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text")))
+    asked = texts.mapInArrow(split(True), "chunk string, bucket int, words binary")
+    answers = gathered(asked, "bucket").mapInArrow(encode, "chunk string, bucket int, counts binary, data binary")
+    numbered = texts.mapInArrow(split(False), f"chunk string, bucket int, id {kind}, data binary")
+    return gathered(answers.unionByName(numbered, allowMissingColumns=True), "chunk", "bucket").mapInArrow(
         assemble, f"`{id_column}` {kind}, ids binary, decoded string")
