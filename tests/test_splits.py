@@ -60,3 +60,11 @@ def test_repeated_row_spreads_over_both_sides(spark):
     out = split_exact(table(spark, 5), COLS, 0.5, "s").where(F.col("id") == 999).collect()
     sides = Counter(r.side for r in out)
     assert sides["test"] > 0 and sides["train"] > 0
+
+
+def test_no_row_is_lost_with_other_columns_or_after_a_shuffle(spark):
+    wide = table(spark, 3).withColumn("extra", F.repeat(F.lit("x"), 500))
+    for df in (wide, wide.repartition(9, "id"), wide.groupBy("id", "label", "x", "extra").count()):
+        n = df.count()
+        assert split_exact(df, COLS, 0.1, "s").count() == n
+        assert stratified_folds(df, COLS, "label").count() == n

@@ -34,13 +34,14 @@ def dot(a: Column | str, b: Column | str) -> Column:
 
 
 def cosine(a: Column | str, b: Column | str) -> Column:
-    """Cosine similarity; NULL when either vector is all zeros.
+    """Cosine similarity in [-1, 1]; NULL when either vector is all zeros.
 
     Callers check lengths first: ``zip_with`` pads the shorter side with NULL.
     """
     na = F.sqrt(sum_of_squares(a))
     nb = F.sqrt(sum_of_squares(b))
-    return F.when((na > 0) & (nb > 0), dot(a, b) / (na * nb))
+    # Rounding can carry the quotient of equal directions just past 1.
+    return F.when((na > 0) & (nb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot(a, b) / (na * nb))))
 
 
 # Storage form of an ML vector: type 0 = sparse, 1 = dense.

@@ -48,10 +48,14 @@ def number_copies(df: DataFrame, cols: list[str]) -> DataFrame:
     Identical rows get copy numbers 0..c-1; the multiset of (contents, copy)
     does not depend on partitioning.  Work is spread by (contents, input
     partition), so a hot repeated row never lands in a single task.
+
+    Rows are written once with their partition number.  Were it computed anew in
+    each branch below, branches that read other columns could see other
+    partitions, and the join would lose rows.
     """
-    base = df.withColumn("_ckey", content_key(cols)) \
-        .withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mono", F.monotonically_increasing_id())
+    base = cut_lineage(df.withColumn("_ckey", content_key(cols))
+                       .withColumn("_pid", F.spark_partition_id())
+                       .withColumn("_mono", F.monotonically_increasing_id()))
     local = base.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_ckey", "_pid").orderBy("_mono")) - 1)
     counts = base.groupBy("_ckey", "_pid").agg(F.count(F.lit(1)).alias("_cnt"))

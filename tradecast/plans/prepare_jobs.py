@@ -134,15 +134,13 @@ def latest_record_per_instance_job(spark: SparkSession, folder: str) -> DataFram
 def sample_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """A 1% Bernoulli sample of the labelled log, reproducible from its seed.
 
-    The sample is also written as a space-separated text file with a header.
+    The sample is also written as space-separated text files, each with a header.
     """
     sample = sample_rows(_train(spark, folder), S.LOG_COLUMNS, 0.01, "sample-log")
     run = RunFolder(spark, "sample_log")
     sample = run.write_and_read(sample, "sample")
-    text = sample.select(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
-                                            for c in S.LOG_COLUMNS]).alias("value"))
-    header = spark.createDataFrame([(" ".join(S.LOG_COLUMNS),)], "value string")
-    header.unionByName(text).coalesce(1).write.text(run.child("sample_text"))
+    (sample.select(S.LOG_COLUMNS).write.option("sep", " ").option("header", True).option("emptyValue", "")
+     .csv(run.child("sample_text")))
     return sample
 
 
