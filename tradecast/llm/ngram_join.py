@@ -196,17 +196,23 @@ def _links(texts: DataFrame) -> DataFrame:
             sets = [shingles_of(t or "") for t in block.column("text").to_pylist()]
             hashes = np.array([min_hashes(s) for s in sets])
             split = 0 if block.column("own")[0].as_py() else int((part == part[0]).sum())
+            sizes = np.array([len(s) for s in sets])
+            every, number = np.unique(np.concatenate(sets), return_inverse=True)
+            sets = np.split(number, np.cumsum(sizes)[:-1])
+            mine = np.zeros(len(every), bool)
             found, near = np.zeros(len(node), np.int64), np.arange(len(node))
             for i in range(split or len(node)):
                 others = np.arange(split or i + 1, len(node))
                 others = others[may_reach(np.broadcast_to(hashes[i], (len(others), HASHES)), hashes[others], least)]
-                for j in others.tolist():
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if both >= THRESHOLD * (len(sets[i]) + len(sets[j]) - both) - 1e-9:
-                        found[i] += copies[j]
-                        found[j] += copies[i]
-                        a, b = _root(near, i), _root(near, j)
-                        near[a if node[a] > node[b] else b] = b if node[a] > node[b] else a
+                mine[sets[i]] = True
+                both = np.array([np.count_nonzero(mine[sets[j]]) for j in others.tolist()], np.int64)
+                mine[sets[i]] = False
+                similar = others[both >= THRESHOLD * (sizes[i] + sizes[others] - both) - 1e-9]
+                found[i] += copies[similar].sum()
+                found[similar] += copies[i]
+                for j in similar.tolist():
+                    a, b = _root(near, i), _root(near, j)
+                    near[a if node[a] > node[b] else b] = b if node[a] > node[b] else a
             kept = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[kept]), pa.array(found[kept]), pa.array(node[[_root(near, i) for i in kept.tolist()]].astype(np.int64))],
