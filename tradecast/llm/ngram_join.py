@@ -3,9 +3,11 @@
 1. A document is the set of its five-word shingles.  Documents with equal sets are
    copies; from here on one of them stands for all.
 2. Each set gets MinHash values.  Sets that agree in a whole band of them meet.  The
-   smallest of a band compares the others to itself and keeps those that may reach
-   ``LOOSE``; this splits the documents into clusters that hold every pair that can
-   be similar.
+   smallest of a band is compared to the others, and those that may reach ``LOOSE``
+   are linked to it.  Those less alike than ``CLOSE`` are compared with one another
+   as well.  The links form clusters that hold every pair that can be similar: of two
+   similar sets either both are linked to the smallest, or both are unlike it and meet
+   in the second comparison.
 3. Inside a cluster all pairs are compared, in blocks that several tasks share.
    The MinHash values are read a few at a time, and a pair is dropped as soon as the
    posterior probability that it reaches the threshold falls below ``TOLERANCE``.
@@ -41,12 +43,17 @@ HASHES = BANDS * ROWS
 STEP = 20
 #: Pairs less likely than this to reach the threshold are dropped.
 TOLERANCE = 1e-6
-#: Two sets at the threshold can both be this far from a third one that they share a band with.
+#: Sets that may be this similar to the smallest of their band are linked to it.
 LOOSE = 0.4
+#: With a set this similar to the smallest, all sets similar to it may reach ``LOOSE``.
+CLOSE = 0.6
 
-#: Documents of a cluster that one task compares with as many others.
+#: Documents of a group that one task compares with as many others.
 BLOCK = 512
 
+#: Shingles that are hashed at once.
+AT_ONCE = 1 << 15
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,16 +80,27 @@ def _hash(word: bytes) -> int:
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """``HASHES`` MinHash values of a set; all ones for an empty set."""
-    if not len(shingles):
-        return np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    low = (shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    high = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.empty(HASHES, np.uint32)
-    for i, factor in enumerate(_FACTORS):
-        out[i] = ((low * factor) ^ high).min() if i % 2 else ((high * factor) ^ low).min()
-    return out * np.uint32(0x85EBCA6B)
+def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of ``HASHES`` MinHash values for each set; all ones for an empty set."""
+    out = np.full((len(sets), HASHES), 0xFFFFFFFF, np.uint32)
+    filled = [i for i, s in enumerate(sets) if len(s)]
+    start = 0
+    while start < len(filled):
+        # As many sets at once as fit a processor's cache.
+        stop, size = start, 0
+        while stop < len(filled) and (stop == start or size + len(sets[filled[stop]]) <= AT_ONCE):
+            size += len(sets[filled[stop]])
+            stop += 1
+        rows = filled[start:stop]
+        both = np.concatenate([sets[i] for i in rows])
+        first = np.cumsum([0] + [len(sets[i]) for i in rows[:-1]])
+        low = (both & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        high = (both >> np.uint64(32)).astype(np.uint32)
+        for i, factor in enumerate(_FACTORS):
+            mixed = (low * factor) ^ high if i % 2 else (high * factor) ^ low
+            out[rows, i] = np.minimum.reduceat(mixed, first) * np.uint32(0x85EBCA6B)
+        start = stop
+    return out
 
 
 def least_agreements(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
@@ -127,7 +145,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 sets = [shingles_of(t or "") for t in piece.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(0), pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
-                     pa.array([min_hashes(s).tobytes() for s in sets])], names=["node", "copy_key", "hashes"])
+                     pa.array([h.tobytes() for h in min_hashes(sets)])], names=["node", "copy_key", "hashes"])
 
     return docs.mapInArrow(run, "node long, copy_key binary, hashes binary")
 
@@ -144,32 +162,62 @@ def _clusters(sketches: DataFrame) -> DataFrame:
             node = np.repeat(batch.column(0).to_numpy(), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(keys.reshape(-1).view(np.int64))], names=["node", "band"])
 
-    def loose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = np.zeros(batch.num_rows, bool)
-            kept[may_reach(_signatures(batch.column(2)), _signatures(batch.column(3)), least)] = True
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept)], names=["a", "b", "near"])
+            a, b = _signatures(batch.column(2)), _signatures(batch.column(3))
+            near = np.zeros(batch.num_rows, bool)
+            near[may_reach(a, b, least)] = True
+            close = (a == b).sum(axis=1) >= CLOSE * HASHES
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near), pa.array(close)],
+                                             names=["a", "b", "near", "close"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in groups(batches, "block"):
+            node, hashes, split = block.column("node").to_numpy(), _signatures(block.column("hashes")), _split(block)
+            near = np.arange(len(node))
+            for i in range(split or len(node)):
+                others = np.arange(split or i + 1, len(node))
+                for j in others[may_reach(np.broadcast_to(hashes[i], (len(others), HASHES)), hashes[others], least)].tolist():
+                    _unite(near, node, i, j)
+            roots = np.array([_root(near, i) for i in range(len(node))], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[roots])], names=["a", "b"])
 
     hashes = sketches.select("node", "hashes")
     members = hashes.mapInArrow(bands, "node long, band long")
-    links = None
-    while True:
-        first = members.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        met = cut_lineage(members.join(first, "band").where("node != a").select("band", "a", F.col("node").alias("b")))
-        if met.isEmpty():
-            break
-        pairs = met.select("a", "b").distinct()
-        judged = cut_lineage(
-            pairs.join(hashes.select(F.col("node").alias("a"), F.col("hashes").alias("ha")), "a")
-            .join(hashes.select(F.col("node").alias("b"), F.col("hashes").alias("hb")), "b")
-            .select("a", "b", "ha", "hb").mapInArrow(loose, "a long, b long, near boolean"))
-        near = judged.where("near").select("a", "b")
-        links = near if links is None else links.union(near)
-        # Those unlike the first of their band may be like each other.
-        members = met.join(judged.where("not near"), ["a", "b"]).select(F.col("b").alias("node"), "band")
-    if links is None:
-        return sketches.select("node", F.col("node").alias("root")).limit(0)
-    return connected_components(links)
+    first = members.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = cut_lineage(members.join(first, "band").where("node != a").select("band", "a", F.col("node").alias("b")))
+    judged = cut_lineage(
+        met.select("a", "b").distinct()
+        .join(hashes.select(F.col("node").alias("a"), F.col("hashes").alias("ha")), "a")
+        .join(hashes.select(F.col("node").alias("b"), F.col("hashes").alias("hb")), "b")
+        .select("a", "b", "ha", "hb").mapInArrow(judge, "a long, b long, near boolean, close boolean"))
+    others = met.join(judged.where("not close"), ["a", "b"]).select("band", F.col("b").alias("node"))
+    shared = others.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    rest = _in_blocks(others.join(shared, "band").join(hashes, "node"), "band", "hashes")
+    return connected_components(judged.where("near").select("a", "b").union(
+        rest.mapInArrow(compare, "a long, b long").where("a != b")))
+
+
+def _in_blocks(rows: DataFrame, group: str, *columns: str) -> DataFrame:
+    """Deal groups of any size into blocks in which each two of their rows meet once.
+
+    A group is cut into parts of about ``BLOCK`` rows.  Every part has a block of its
+    own (``own``), and one with each other part, whose rows follow those of the first.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    placed = rows.join(sizes, group).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
+        F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
+    spread = placed.withColumn("pair", F.explode(pairs)).select(
+        F.concat_ws("-", group, "pair.low", "pair.high").alias("block"),
+        (F.col("pair.low") == F.col("pair.high")).alias("own"), "part", "node", *columns)
+    return gathered(spread, "block", "part", "node")
+
+
+def _split(block: pa.Table) -> int:
+    """Where the second part of a block begins; 0 if it has only one."""
+    part = block.column("part").to_numpy()
+    return 0 if block.column("own")[0].as_py() else int((part == part[0]).sum())
 
 
 def _links(texts: DataFrame) -> DataFrame:
@@ -179,23 +227,13 @@ def _links(texts: DataFrame) -> DataFrame:
     and ``near``, the smallest document that the block connects it to.
     """
     least = least_agreements(THRESHOLD)
-    sizes = texts.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    placed = texts.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    # A document goes to every pair of parts that has its own.
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-        F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
-    spread = placed.withColumn("pair", F.explode(pairs)).select(
-        F.concat_ws("-", "cluster", "pair.low", "pair.high").alias("block"),
-        (F.col("pair.low") == F.col("pair.high")).alias("own"), "part", "node", "copies", "text")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups(batches, "block"):
             node = block.column("node").to_numpy()
             copies = block.column("copies").to_numpy()
-            part = block.column("part").to_numpy()
             sets = [shingles_of(t or "") for t in block.column("text").to_pylist()]
-            hashes = np.array([min_hashes(s) for s in sets])
-            split = 0 if block.column("own")[0].as_py() else int((part == part[0]).sum())
+            hashes = min_hashes(sets)
+            split = _split(block)
             sizes = np.array([len(s) for s in sets])
             every, number = np.unique(np.concatenate(sets), return_inverse=True)
             sets = np.split(number, np.cumsum(sizes)[:-1])
@@ -211,14 +249,13 @@ def _links(texts: DataFrame) -> DataFrame:
                 found[i] += copies[similar].sum()
                 found[similar] += copies[i]
                 for j in similar.tolist():
-                    a, b = _root(near, i), _root(near, j)
-                    near[a if node[a] > node[b] else b] = b if node[a] > node[b] else a
+                    _unite(near, node, i, j)
             kept = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[kept]), pa.array(found[kept]), pa.array(node[[_root(near, i) for i in kept.tolist()]].astype(np.int64))],
                 names=["node", "links", "near"])
 
-    return gathered(spread, "block", "part", "node").mapInArrow(compare, "node long, links long, near long")
+    return _in_blocks(texts, "cluster", "copies", "text").mapInArrow(compare, "node long, links long, near long")
 
 
 def _root(near: np.ndarray, i: int) -> int:
@@ -228,6 +265,12 @@ def _root(near: np.ndarray, i: int) -> int:
     return int(i)
 
 
+def _unite(near: np.ndarray, node: np.ndarray, i: int, j: int) -> None:
+    """Connect two documents; the smallest of all that are connected is their root."""
+    a, b = _root(near, i), _root(near, j)
+    near[a if node[a] > node[b] else b] = b if node[a] > node[b] else a
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with its class of near duplicates.
 
