@@ -1,7 +1,7 @@
 import random
 
 from tradecast.llm.components import connected_components
-from tradecast.llm.ngram_join import drop_near_duplicates, near_duplicates, shingles_of
+from tradecast.llm.ngram_join import drop_near_duplicates, min_hashes, near_duplicates, shingles_of
 
 
 def corpus(seed):
@@ -58,3 +58,14 @@ def test_odd_tables(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 99), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {i: 1 for i in range(1, 61)} | {99: 99, 100: 99}
+
+
+def test_hashes_of_a_set_do_not_depend_on_its_neighbours():
+    # Texts made up for the test: empty, short, and longer than one batch of hashes.
+    texts = ["", "one two", " ".join(map(str, range(40_000))), "", "a b c d e f g", " ".join(map(str, range(300)))]
+    sets = [shingles_of(t) for t in texts]
+    together = min_hashes(sets)
+    for one, row in zip(sets, together, strict=True):
+        assert (min_hashes([one])[0] == row).all()
+    assert (together[0] == 0xFFFFFFFF).all()
+    assert min_hashes([]).shape == (0, together.shape[1])
