@@ -16,12 +16,15 @@ Cross-validation runs its independent fits concurrently.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradecast.operators.metrics import accuracy, log_loss
 from tradecast.operators.newton import newton_refine
 
 # Tight tolerances so the fit lands on the optimum, not on an iteration count.
@@ -99,12 +102,24 @@ def c_grid(low_exp: float = -4.0, high_exp: float = 1.0, count: int = 50) -> lis
     return [10.0 ** (low_exp + (high_exp - low_exp) * k / (count - 1)) for k in range(count)]
 
 
+def held_out_accuracy(scored: DataFrame, label: str) -> float:
+    """Share of scored rows whose predicted class is right."""
+    return float(accuracy(scored, label).collect()[0]["accuracy"])
+
+
+def held_out_log_loss(scored: DataFrame, label: str) -> float:
+    """Mean clipped log loss of scored rows."""
+    p1 = vector_to_array("probability")[1]
+    return float(log_loss(scored.withColumn("p1", p1), label).collect()[0]["log_loss"])
+
+
 def cross_validate_c(data: DataFrame, grid: list[float], folds: int = 3,
                      fold_col: str = "fold", features: str = "features",
                      label: str = "label", parallelism: int = 8,
-                     tol: float = TUNING_TOL, max_iter: int = TUNING_MAX_ITER
+                     tol: float = TUNING_TOL, max_iter: int = TUNING_MAX_ITER,
+                     measure: Callable[[DataFrame, str], float] = held_out_accuracy
                      ) -> list[tuple[float, float]]:
-    """(c, mean held-out accuracy) per grid value.
+    """(c, mean of ``measure`` over the held-out folds) per grid value.
 
     For each fold the other folds are the training rows, with the penalty
     scaled by their own count.  The fold tables are cached once and every
@@ -131,10 +146,7 @@ def cross_validate_c(data: DataFrame, grid: list[float], folds: int = 3,
             return c, k, 0.0
         m = fit_logistic(tr, 1.0 / (c * n_tr), fit_intercept=True, standardization=False,
                          features=features, label=label, tol=tol, max_iter=max_iter)
-        acc = (m.transform(te)
-               .agg(F.avg((F.col("prediction") == F.col(label)).cast("double")))
-               .collect()[0][0])
-        return c, k, float(acc or 0.0)
+        return c, k, measure(m.transform(te), label)
 
     jobs = [(c, k) for c in grid for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -148,9 +160,9 @@ def cross_validate_c(data: DataFrame, grid: list[float], folds: int = 3,
     return [(c, sum(by_c[c]) / len(by_c[c])) for c in grid]
 
 
-def choose_c(scores: list[tuple[float, float]]) -> float:
-    """Highest mean accuracy; the smallest c on ties."""
-    best = max(a for _, a in scores)
+def choose_c(scores: list[tuple[float, float]], lowest: bool = False) -> float:
+    """The c with the highest (or ``lowest``) mean score; the smallest c on ties."""
+    best = (min if lowest else max)(a for _, a in scores)
     return min(c for c, a in scores if math.isclose(a, best, rel_tol=0.0, abs_tol=1e-12))
 
 

@@ -19,13 +19,15 @@ from tradecast.operators.layouts import (DENSE_WIDTH, UNSEEN_ERROR, layout_encod
                                          layout_rows)
 from tradecast.operators.models import (c_grid, choose_c, coefficient_rows, cross_validate_c,
                                         fit_logistic_c, fit_logistic_c_exact,
+                                        held_out_accuracy, held_out_log_loss,
                                         sized_for_fitting)
 from tradecast.operators.vocabulary import vocabulary_table
 from tradecast.operators.splits import split_exact
 from tradecast.plans import encode_jobs as E
 from tradecast.plans import sparse as SP
-from tradecast.plans.dense import (FIT_ON_TRAIN, dense_conversion_report, labeled_examples,
+from tradecast.plans.dense import (FIT_ON_ALL, FIT_ON_TRAIN, dense_conversion_report, labeled_examples,
                                    run_dense)
+from tradecast.plans.next_day import next_day_report
 from tradecast.plans.outputs import RunFolder
 from tradecast.plans.prepare_jobs import ingest_lines
 from tradecast.sources import keyed_store as store
@@ -219,6 +221,28 @@ def score_new_log_job(spark: SparkSession, folder: str) -> DataFrame:
     return sparse_state(spark, folder).score(read_table(spark, folder, SCORE))
 
 
+def retrain_from_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest delivered lines, retrain the sparse model on all stored records and
+    score the new log with it.
+
+    The state is saved under the records' fingerprint, so a second run over the same
+    lines loads it and gives the same probabilities.
+    """
+    run = RunFolder(spark, "retrain_from_store")
+    snapshot = ingest_lines(spark, read_table(spark, folder, "ad_raw_lines"),
+                            read_table(spark, folder, "ad_cells"), run)
+    records = store.records_to_log_columns(store.scan_records(snapshot))
+    accepted, rejected = text_log.typed_records(records, S.layout_columns(S.SPARSE_LAYOUT))
+    run.write(rejected, "rejected_records")
+    state = SP.fitted_sparse_state(spark, run.write_and_read(accepted, "records"))
+    return state.score(read_table(spark, folder, SCORE))
+
+
+def next_day_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log loss and AUC of the dense and the sparse model on the log's last 24 hours."""
+    return next_day_report(_train(spark, folder))
+
+
 def persist_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save and reload the sparse state; reloaded scores must equal in-memory ones."""
     state = SP.train_sparse_state(_train(spark, folder))
@@ -239,9 +263,24 @@ def sparse_conversion_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
     The fitted vocabulary and the holdout probabilities are written beside it.
     """
-    log = _train(spark, folder)
-    rep = SP.sparse_conversion_report(log)
-    run = RunFolder(spark, "sparse_conversion_report")
+    return _sparse_report(spark, folder, FIT_ON_ALL, "sparse_conversion_report")
+
+
+def sparse_report_train_fitted_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The sparse report with vocabularies, too, learned from the training side only."""
+    return _sparse_report(spark, folder, FIT_ON_TRAIN, "sparse_report_train_fitted")
+
+
+def holdout_probabilities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(instance_id, label, p0, p1) of each row that the sparse report holds out."""
+    report = SP.sparse_conversion_report(_train(spark, folder))
+    return RunFolder(spark, "holdout_probabilities").write_and_read(
+        report.holdout_probabilities, "holdout_probabilities")
+
+
+def _sparse_report(spark: SparkSession, folder: str, fit_on: str, name: str) -> DataFrame:
+    rep = SP.sparse_conversion_report(_train(spark, folder), fit_on=fit_on)
+    run = RunFolder(spark, name)
     vocabulary_table(spark, rep.spec.vocab).write.parquet(run.child("vocabulary"))
     run.write(rep.holdout_probabilities, "holdout_probabilities")
     return spark.createDataFrame(
@@ -253,19 +292,33 @@ def sparse_conversion_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_logistic_cv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated accuracy of each C in the 50-value grid, best marked."""
+    return _tune(spark, folder, "tune_logistic_cv", held_out_accuracy, "mean_accuracy")
+
+
+def tune_logistic_log_loss_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated log loss of each C in the 50-value grid, best marked.
+
+    Where purchases are rare, accuracy hardly differs between settings; log loss does.
+    """
+    return _tune(spark, folder, "tune_logistic_log_loss", held_out_log_loss, "mean_log_loss",
+                 lowest=True)
+
+
+def _tune(spark: SparkSession, folder: str, name: str, measure, column: str,
+          lowest: bool = False) -> DataFrame:
     rows = layout_rows(_train(spark, folder), S.SPARSE_LAYOUT)
     spec = SP.fit_layout(rows, S.SPARSE_LAYOUT)
     sided = split_exact(rows, S.LOG_COLUMNS, 0.1, "holdout")
     train_rows = SP.cv_folds(sided.where(F.col("side") == "train").drop("side"))
     train, m, _, _, _ = SP.scaled_training_table(train_rows, spec, ["fold"])
     grid = c_grid()
-    scores = cross_validate_c(train, grid)
-    best = choose_c(scores)
-    # The chosen C is refit on every training row, as the tuned model.
-    fit_logistic_c(train, best, n=m.n)
+    scores = cross_validate_c(train, grid, measure=measure)
+    best = choose_c(scores, lowest)
+    # The chosen C is refit on every training row and saved as the tuned model.
+    fit_logistic_c(train, best, n=m.n).save(RunFolder(spark, name).child("model"))
     train.unpersist()
     return spark.createDataFrame([(c, a, c == best) for c, a in scores],
-                                 "c double, mean_accuracy double, chosen boolean")
+                                 f"c double, {column} double, chosen boolean")
 
 
 # ------------------------------------------------------------------ drafts

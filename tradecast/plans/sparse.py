@@ -34,6 +34,7 @@ from tradecast.operators.scaling import Moments, unit_variance_factors, unit_var
 from tradecast.operators.splits import split_exact, stratified_folds
 from tradecast.operators.vocabulary import (fit_layout_vocabulary, vocabulary_lists,
                                             vocabulary_table)
+from tradecast.plans.dense import FIT_ON_ALL
 from tradecast.session import checkpoint_root
 
 RAW = "raw_features"
@@ -265,14 +266,19 @@ def cv_folds(train_rows: DataFrame, folds: int = 3, seed: str = "folds") -> Data
 
 def sparse_conversion_report(log: DataFrame, grid: list[float] | None = None,
                              holdout: float = 0.1, folds: int = 3,
-                             parallelism: int = 8) -> SparseReport:
+                             parallelism: int = 8, fit_on: str = FIT_ON_ALL) -> SparseReport:
     """Holdout 10%, scale on the training side, tune C by stratified CV, refit,
-    report training accuracy and holdout log loss."""
+    report training accuracy and holdout log loss.
+
+    Vocabularies come from all rows, or with ``fit_on="train"`` from the training
+    side only; held-out values outside them then set no slot.
+    """
     grid = grid or c_grid()
     rows = layout_rows(log, S.SPARSE_LAYOUT)
-    spec = fit_layout(rows, S.SPARSE_LAYOUT)
     sided = split_exact(rows, S.LOG_COLUMNS, holdout, "holdout").persist(
         StorageLevel.MEMORY_AND_DISK)
+    spec = fit_layout(rows if fit_on == FIT_ON_ALL else sided.where(F.col("side") == "train"),
+                      S.SPARSE_LAYOUT)
     train_rows = cv_folds(sided.where(F.col("side") == "train").drop("side"), folds)
     train, m, enc, offsets, scaler = scaled_training_table(train_rows, spec, [S.ID, "fold"])
     scores = cross_validate_c(train, grid, folds=folds, parallelism=parallelism)
@@ -280,9 +286,10 @@ def sparse_conversion_report(log: DataFrame, grid: list[float] | None = None,
     model = fit_logistic_c(train, best, n=m.n)
     train_acc = accuracy(model.transform(train)).collect()[0]["accuracy"]
     test = scaler.transform(_label(enc.transform(sided.where(F.col("side") == "test"))))
-    scored = model.transform(test).withColumn("p1", vector_to_array("probability")[1])
+    probability = vector_to_array("probability")
+    scored = model.transform(test).withColumns({"p0": probability[0], "p1": probability[1]})
     ll = log_loss(scored).collect()[0]
-    probs = scored.select(S.ID, "label", "p1")
+    probs = scored.select(S.ID, F.col("label").cast("int").alias("label"), "p0", "p1")
     n_test = int(ll["rows"])
     report = SparseReport(rows=m.n + n_test, train_rows=m.n, test_rows=n_test,
                           width=spec.width, chosen_c=best,
