@@ -330,7 +330,7 @@ def write_keyed_cells_job(spark: SparkSession, folder: str) -> DataFrame:
 SCAN_CATALOG_TABLE_SQL = "SELECT row_key, " + ", ".join(
     f"arg_max(value, version) FILTER (WHERE qualifier = '{q}') AS {q}"
     for q in S.RECORD_QUALIFIERS) + f"""
-FROM ad_cells WHERE family = 'info' AND qualifier IN ({", ".join(f"'{q}'" for q in S.RECORD_QUALIFIERS)})
+FROM ad_cells WHERE family = 'info'
 GROUP BY row_key
 """
 
