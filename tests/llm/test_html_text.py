@@ -1,5 +1,7 @@
 """Main text of web pages.  The pages are made up for the test."""
 
+import pytest
+
 from tradecast.llm.html_text import extract_text, main_text
 
 PROSE = "The river was high and the people of the town had to leave it for the hills, which were dry and safe. " * 3
@@ -17,6 +19,18 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(page) == "\n\n".join(["Floods", PROSE.strip(), "Ends.", PROSE.strip()])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='site has-sidebar'><article>{0}</article><div class=sidebar>{1}</div></div>",
+    "<div class='page-with-nav'><p>{0}</p></div><div class=nav>{1}</div>",
+    "<div class=sidebar-layout><nav>{1}</nav><article>{0}</article><div class=related><article>{1}</article></div></div>",
+    "<div id=nav-page><div class=widgets><main class=nav-offset>{0}</main></div></div><div class=related><article>{1}</article></div>",
+    "<div>{0}</div><div id=comments><article>{1}</article></div>",
+    "<article>{0}</article><div class=related><article>{1}</article></div>",
+])
+def test_names_of_layouts_do_not_hide_the_text(page):
+    assert main_text(page.format(PROSE, "Other. " + PROSE)) == PROSE.strip()
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (1, ""), (None, "<p"), (2, "<article>" + "<p>a &am" * 20_000), (3, "<article>cut &amp")]
     got = [(r.page_id, r.text[:9]) for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()]

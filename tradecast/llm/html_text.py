@@ -39,6 +39,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 HINT = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|respond|disqus\w*|consent|cookies?|gdpr|footer|"
                   r"menu|nav\w*|newsletter|notice|pagination|popup|modal|promo\w*|related|recommended|share|sharing|"
                   r"sidebar|social|sponsor\w*|subscribe|toolbar|widgets?|complementary|contentinfo)(?![a-z])", re.I)
+#: Names that tell what a layout has beside its text, such as has-sidebar or no-nav.
+LAYOUT = re.compile(r"(?<![a-z])(has|no|with|without)[-_][\w-]+", re.I)
 
 SHORT, LONG = 70, 200
 MANY_LINKS = 0.33
@@ -46,10 +48,16 @@ FEW_STOPS, MANY_STOPS = 0.2, 0.3
 
 
 class Block(NamedTuple):
+    """A block's text, its linked characters, and what it stands in.
+
+    ``hints`` counts the elements around it whose names hint at furniture.
+    """
+
     text: str
     linked: int
     furniture: bool
     article: bool
+    hints: int = 0
 
 
 class _Reader(HTMLParser):
@@ -60,7 +68,7 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool, bool]] = []
         self.link = False
 
     def _at(self, i: int) -> bool:
@@ -69,7 +77,10 @@ class _Reader(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self._at(2), self._at(3)))
+            # What stands around a main element says nothing about the text in it.
+            main = max((i for i, e in enumerate(self.open) if e[0] == "main"), default=0)
+            inside = self.open[main:]
+            self.blocks.append(Block(text, self.linked, any(e[2] for e in inside), self._at(3), sum(e[4] for e in inside)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -81,7 +92,7 @@ class _Reader(HTMLParser):
             if tag == "hr":
                 self.flush()
             return
-        marked = any(k in ("class", "id", "role") and v and HINT.search(v) for k, v in attrs)
+        marked = any(k in ("class", "id", "role") and v and HINT.search(LAYOUT.sub("", v)) for k, v in attrs)
         hidden = any(k == "hidden" for k, _ in attrs)
         if tag in INLINE and not marked and not hidden:
             return
@@ -90,7 +101,8 @@ class _Reader(HTMLParser):
             return
         header = tag == "header" and not self._at(3)
         if tag not in ("html", "body", "head"):
-            self.open.append((tag, tag in SKIPPED or hidden, tag in FURNITURE or header or marked, tag in ARTICLE))
+            self.open.append((tag, tag in SKIPPED or hidden, tag in FURNITURE or header, tag in ARTICLE,
+                              marked and tag != "main"))
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -134,6 +146,19 @@ def first_label(block: Block, has_article: bool) -> bool | None:
     return None if stops >= FEW_STOPS else False
 
 
+def without_layout_hints(blocks: list[Block]) -> list[Block]:
+    """The blocks with their hints settled: hinted ones become furniture.
+
+    Hints around every article of a page name its layout, so they don't count,
+    unless the page has running text outside of them: then the articles are comments
+    or teasers.
+    """
+    layout = min((b.hints for b in blocks if b.article and not b.furniture), default=0)
+    if layout and any(not b.hints and first_label(b, False) for b in blocks):
+        layout = 0
+    return [b._replace(furniture=b.furniture or b.hints > layout) for b in blocks]
+
+
 def main_text(html: str) -> str:
     """The main text of a page, blocks joined by an empty line; empty if there is none.
 
@@ -141,7 +166,7 @@ def main_text(html: str) -> str:
     undecided block between two that differ follows the nearer one, and the main
     text where both are equally near; without any decided block it is left out.
     """
-    blocks = blocks_of(html)
+    blocks = without_layout_hints(blocks_of(html))
     has_article = any(b.article and not b.furniture for b in blocks)
     labels = [first_label(b, has_article) for b in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
