@@ -31,6 +31,17 @@ def test_names_of_layouts_do_not_hide_the_text(page):
     assert main_text(page.format(PROSE, "Other. " + PROSE)) == PROSE.strip()
 
 
+@pytest.mark.parametrize("text", [
+    "Rzeka była wysoka, więc mieszkańcy miasta musieli je opuścić i schronić się na suchych wzgórzach za lasem.",
+    "Река поднялась высоко, и жителям города пришлось уйти на холмы, где было сухо и безопасно до самой весны.",
+    "河水涨得很高，镇上的居民不得不离开家园，搬到干燥而安全的山上，直到春天来临。",
+    "Il fiume era alto e gli abitanti della città dovettero lasciarla per le colline, asciutte e sicure fino a maggio.",
+])
+def test_text_in_languages_without_listed_stop_words(text):
+    page = f"<div><a href=/>{text}</a></div><div class=cookies>{PROSE}</div><h2>1997</h2><p>{text}</p><p>{text}</p><footer>{text}</footer>"
+    assert main_text(page) == f"1997\n\n{text}\n\n{text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (1, ""), (None, "<p"), (2, "<article>" + "<p>a &am" * 20_000), (3, "<article>cut &amp")]
     got = [(r.page_id, r.text[:9]) for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()]

@@ -2,7 +2,8 @@
 
 The first pass looks at each block alone: where it stands, how much of it is
 links, how long it is, and how many of its words are stop words, which running
-text is full of and menus are not.  Short blocks often stay undecided; the second
+text is full of and menus are not.  On pages in other languages than those of the stop words
+only length and links count.  Short blocks often stay undecided; the second
 pass gives them the label of the nearest decided blocks before and after them.
 """
 
@@ -42,6 +43,9 @@ HINT = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|resp
 #: Names that tell what a layout has beside its text, such as has-sidebar or no-nav.
 LAYOUT = re.compile(r"(?<![a-z])(has|no|with|without)[-_][\w-]+", re.I)
 
+#: Characters of Chinese, Japanese and Korean; one says about as much as three letters.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff]")
+
 SHORT, LONG = 70, 200
 MANY_LINKS = 0.33
 FEW_STOPS, MANY_STOPS = 0.2, 0.3
@@ -131,19 +135,41 @@ def blocks_of(html: str) -> list[Block]:
     return reader.blocks
 
 
-def first_label(block: Block, has_article: bool) -> bool | None:
-    """True for main text, False for other text, None where the block alone doesn't tell."""
+def is_short(text: str) -> bool:
+    """Whether a text is too short to tell running text from a menu entry."""
+    return len(text) < SHORT and len(text) + 2 * len(DENSE.findall(text)) < SHORT
+
+
+def stop_words_of(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many it has."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
+
+
+def in_listed_language(blocks: list[Block]) -> bool:
+    """Whether the longer blocks of a page have the stop words that running text has."""
+    counts = [stop_words_of(b.text) for b in blocks
+              if not b.furniture and not b.hints and b.linked <= MANY_LINKS * len(b.text) and not is_short(b.text)]
+    return sum(stops for stops, _ in counts) >= FEW_STOPS * sum(words for _, words in counts)
+
+
+def first_label(block: Block, has_article: bool, listed: bool) -> bool | None:
+    """True for main text, False for other text, None where the block alone doesn't tell.
+
+    ``listed`` says whether stop words can be expected in the page's language.
+    """
     if block.furniture or block.linked > MANY_LINKS * len(block.text):
         return False
     if has_article:
         return block.article
-    if len(block.text) < SHORT:
+    if is_short(block.text):
         return None
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY_STOPS or stops >= FEW_STOPS and len(block.text) >= LONG:
+    if not listed:
+        return True
+    stops, words = stop_words_of(block.text)
+    if stops >= MANY_STOPS * words or stops >= FEW_STOPS * words and len(block.text) >= LONG:
         return True
-    return None if stops >= FEW_STOPS else False
+    return None if stops >= FEW_STOPS * words else False
 
 
 def without_layout_hints(blocks: list[Block]) -> list[Block]:
@@ -154,9 +180,9 @@ def without_layout_hints(blocks: list[Block]) -> list[Block]:
     or teasers.
     """
     layout = min((b.hints for b in blocks if b.article and not b.furniture), default=0)
-    if layout and any(not b.hints and first_label(b, False) for b in blocks):
+    if layout and any(not b.hints and first_label(b, False, in_listed_language(blocks)) for b in blocks):
         layout = 0
-    return [b._replace(furniture=b.furniture or b.hints > layout) for b in blocks]
+    return [b._replace(furniture=b.furniture or b.hints > layout, hints=0) for b in blocks]
 
 
 def main_text(html: str) -> str:
@@ -168,7 +194,8 @@ def main_text(html: str) -> str:
     """
     blocks = without_layout_hints(blocks_of(html))
     has_article = any(b.article and not b.furniture for b in blocks)
-    labels = [first_label(b, has_article) for b in blocks]
+    listed = has_article or in_listed_language(blocks)
+    labels = [first_label(b, has_article, listed) for b in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
     for i, block in enumerate(blocks):
