@@ -2,10 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tradecast.llm.language_model import score_texts, tokens_of
+from tradecast.llm.chunks import packed, unpacked
+from tradecast.llm.language_model import add_up, score_texts, tokens_of
 
 
 def plain(rows, order, prior):
@@ -48,3 +51,12 @@ def test_nothing_to_learn_from_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, F.lit(False)).first()["score"] == 0.0
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_counted_more_than_four_billion_times():
+    own = packed(np.array([(2**31 - 1) * 2 + 1, 3]))
+    chunks = pa.RecordBatch.from_pydict({"chunk": ["a", "b", "c"], "bucket": [0] * 3,
+                                         "keys": [np.array([7, 9], np.uint64).tobytes()] * 3, "own": [own] * 3})
+    (answer,) = add_up([chunks])
+    assert [unpacked(d, 8).tolist() for d in answer.column("data").to_pylist()] == [[3 * (2**31 - 1), 3]] * 3
+    assert answer.column("total").to_pylist() == [3 * 2**31, 0, 0]

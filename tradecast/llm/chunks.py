@@ -47,16 +47,19 @@ def decompressor() -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor()
 
 
-def packed(values: np.ndarray) -> bytes:
-    """An array of numbers below 2**32, its bytes by significance, compressed."""
-    planes = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T
+def packed(values: np.ndarray, width: int = 4) -> bytes:
+    """An array of numbers of up to ``width`` bytes (4 or 8), its bytes by significance, compressed.
+
+    Four bytes are enough for whatever one chunk holds; sums over all chunks take eight.
+    """
+    planes = np.ascontiguousarray(values, f"<u{width}").view(np.uint8).reshape(-1, width).T
     return compressor().compress(planes.tobytes())
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The numbers of ``packed`` as int64."""
-    planes = np.frombuffer(decompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1).astype(np.int64)
+def unpacked(data: bytes, width: int = 4) -> np.ndarray:
+    """The numbers of ``packed`` with the same ``width`` as int64."""
+    planes = np.frombuffer(decompressor().decompress(data), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").reshape(-1).astype(np.int64)
 
 
 def gathered(rows: DataFrame, key: str, *order: str) -> DataFrame:

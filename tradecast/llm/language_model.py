@@ -134,6 +134,24 @@ class Automaton:
         return out
 
 
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each n-gram's counts over all chunks and answer every chunk that asked."""
+    for group in groups(batches, "bucket"):
+        keys = [np.frombuffer(k, np.uint64) for k in group.column("keys").to_pylist()]
+        own = [unpacked(c) for c in group.column("own").to_pylist()]
+        both = np.concatenate(own)
+        _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        sums = np.bincount(number, both >> 1).astype(np.int64)
+        single = (both[first] & 1) * (sums > 0)
+        answers = np.split(sums[number], np.cumsum([len(k) for k in keys])[:-1])
+        once = [0] * (len(keys) - 1)
+        yield pa.RecordBatch.from_arrays(
+            [group.column("chunk").combine_chunks(), group.column("bucket").combine_chunks(),
+             pa.array([packed(a, 8) for a in answers], pa.binary()),
+             pa.array([int(single.sum()), *once], pa.int64()), pa.array([int(sums @ single), *once], pa.int64())],
+            names=["chunk", "bucket", "data", "distinct", "total"])
+
+
 def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 2.0, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Learn from the rows where ``learn`` holds and score every row.
@@ -186,22 +204,6 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 2
                      pa.array([None] * len(used) + [keys[:len(numbers)].tobytes(), *data], pa.binary())],
                     names=["chunk", "bucket", "keys", "own", "id", "data"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, "bucket"):
-            keys = [np.frombuffer(k, np.uint64) for k in group.column("keys").to_pylist()]
-            own = [unpacked(c) for c in group.column("own").to_pylist()]
-            both = np.concatenate(own)
-            _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-            sums = np.bincount(number, both >> 1).astype(np.int64)
-            single = (both[first] & 1) * (sums > 0)
-            answers = np.split(sums[number], np.cumsum([len(k) for k in keys])[:-1])
-            once = [0] * (len(keys) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [group.column("chunk").combine_chunks(), group.column("bucket").combine_chunks(),
-                 pa.array([packed(a) for a in answers], pa.binary()),
-                 pa.array([int(single.sum()), *once], pa.int64()), pa.array([int(sums @ single), *once], pa.int64())],
-                names=["chunk", "bucket", "data", "distinct", "total"])
-
     texts = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"),
                         F.coalesce(learn, F.lit(False)).alias("_learn"))
     cut = with_place(texts).mapInArrow(
@@ -221,7 +223,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2, prior: float = 2
             words = np.concatenate(texts)
             grams = grams_of(words, keys, lengths, order)
             _, _, by_bucket = questions(grams)
-            sums = np.concatenate([unpacked(d) for d in chunk.filter(pc.less(part, n_buckets)).column("data").to_pylist()])
+            sums = np.concatenate([unpacked(d, 8) for d in chunk.filter(pc.less(part, n_buckets)).column("data").to_pylist()])
             if len(sums) != len(by_bucket):
                 raise RuntimeError("the documents changed between two reads")
             counts = np.empty(len(sums), np.int64)
