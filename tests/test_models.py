@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from tradecast import schema as S
 from tradecast.functions.vectors import vector_parts
-from tradecast.operators.models import fit_logistic_c, fit_logistic_l2
+from tradecast.operators.models import fit_logistic_c, fit_logistic_c_exact, fit_logistic_l2
 from tradecast.plans.sparse import RAW, train_sparse_state
 from tradecast.operators.layouts import layout_encoder, layout_rows
 from support import sparse_log
@@ -77,3 +77,22 @@ def test_sparse_state_reaches_exact_optimum(spark):
     got = np.array(state.coefficients())
     assert np.max(np.abs(got - w[:-1])) < 1e-8
     assert state.intercept == pytest.approx(w[-1], abs=1e-7)
+
+
+def test_wide_layout_reaches_exact_optimum(spark):
+    rng = np.random.default_rng(4)
+    n, width = 400, 5000
+    # One-hot blocks beside an unpenalised intercept; most slots stay empty.
+    slots = np.stack([rng.integers(0, 3, n), 3 + rng.integers(0, 40, n), 43 + rng.integers(0, width - 43, n)], axis=1)
+    y = (rng.uniform(size=n) < 0.2 + 0.2 * slots[:, 0]).astype(float)
+    df = spark.createDataFrame([(Vectors.sparse(width, s.tolist(), [3.0, 5.0, 8.0]), float(t)) for s, t in zip(slots, y)],
+                               ["features", "label"])
+    used = np.unique(slots)
+    X = np.zeros((n, width))
+    X[np.arange(n)[:, None], slots] = [3.0, 5.0, 8.0]
+    w = newton(X[:, used], y, np.ones(len(used)), intercept=True)
+    got, intercept = fit_logistic_c_exact(df, 1.0)
+    want = np.zeros(width)
+    want[used] = w[:-1]
+    assert np.max(np.abs(np.array(got) - want)) < 1e-8
+    assert intercept == pytest.approx(w[-1], abs=1e-7)

@@ -35,9 +35,6 @@ EXACT_MAX_ITER = 2000
 # with the exact tolerance.
 TUNING_TOL = 1e-4
 TUNING_MAX_ITER = 100
-# First-order solve that Newton steps then finish (see ``fit_logistic_c_exact``).
-WARM_START_TOL = 1e-6
-WARM_START_MAX_ITER = 300
 
 
 # Rows per partition of a cached fitting table.  Every solver iteration is a
@@ -171,13 +168,10 @@ def fit_logistic_c_exact(train: DataFrame, c: float, n: int | None = None,
                          ) -> tuple[list[float], float]:
     """(weights, intercept) of sum log loss + ||w||² / (2c) at the optimum.
 
-    MLlib's L-BFGS gets close; Newton steps on aggregated second-order
-    statistics finish the job (for layouts up to the Newton width bound).
+    MLlib's L-BFGS gets close; Newton steps finish the job, for layouts of
+    every width.
     """
-    # A looser first-order solve is enough as the starting point.
-    model = fit_logistic_c(train, c, n=n, features=features, label=label,
-                           tol=WARM_START_TOL, max_iter=WARM_START_MAX_ITER)
-    coef = model.coefficients.toArray()
-    w, b, _ = newton_refine(train, features, label, coef, float(model.intercept),
-                            penalty=[1.0 / c] * len(coef))
-    return [float(x) for x in w], float(b)
+    model = fit_logistic_c(train, c, n=n, features=features, label=label)
+    w, b = newton_refine(train, features, label, model.coefficients.toArray(),
+                         float(model.intercept), penalty=1.0 / c)
+    return [float(x) for x in w], b

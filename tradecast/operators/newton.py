@@ -2,24 +2,22 @@
 
 First-order solvers stop short of the optimum along directions that only the
 penalty curves (full one-hot blocks next to an unpenalised intercept); their
-last digits are limited by floating-point precision of the objective.  A few
-Newton steps from their solution reach the optimum to machine precision.
-
-Each step is one distributed pass: every partition turns its rows (sparse
-slot indices and values) into the gradient and Hessian of its share of the
-loss with NumPy, the per-partition sums are added by Spark in two levels
-(groups of partitions, then the group sums), and the driver solves one
-(d + 1)-square linear system.  Like Spark's own iteratively reweighted least
-squares, this is for layouts of moderate width: the Hessian has (d + 1)²
-entries, so widths above ``MAX_NEWTON_WIDTH`` keep the first-order result.
+last digits are limited by floating-point precision of the objective.  Newton
+steps from their solution work on the gradient instead, which has no such limit.
+
+The second-order matrix is never built.  Each step solves its linear system by
+conjugate gradients, which need only the matrix times a vector: one distributed
+pass over the rows that returns one number per slot.  So layouts of every width
+are refined alike, and the driver holds a few vectors as long as the weights.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -28,105 +26,87 @@ from pyspark.sql import functions as F
 
 from tradecast.functions.vectors import vector_parts
 
-MAX_NEWTON_WIDTH = 4096
-# Rows handled at once inside a partition when forming pair products.
-CHUNK_ROWS = 4096
+# Each step reduces the gradient at least this much before the next one starts.
+STEP_REDUCTION = 1e-3
 
 
-def _stats_function(d: int, fit_intercept: bool, chunk_rows: int = CHUNK_ROWS):
-    """The per-partition gradient-and-Hessian function for ``mapInPandas``.
+def _row_sums(rows: DataFrame, groups: int, w: np.ndarray, v: np.ndarray | None = None) -> np.ndarray:
+    """Sums over all rows at the weights ``w``, whose last entry is the intercept.
 
-    Built as a closure so that it travels to the Python workers by value and
-    needs only NumPy and pandas there.
+    Without ``v`` the loss's gradient followed by the diagonal of its second-order
+    matrix, with ``v`` that matrix times ``v``.
     """
-    D = d + 1 if fit_intercept else d
-
-    def partition_stats(batches, w):
-        g = np.zeros(D)
-        H = np.zeros(D * D)
-        n = 0
-        for pdf in batches:
-            for start in range(0, len(pdf), chunk_rows):
-                part = pdf.iloc[start:start + chunk_rows]
-                idx = [np.asarray(a, dtype=np.int64) for a in part["i"]]
-                val = [np.asarray(a, dtype=np.float64) for a in part["v"]]
-                if fit_intercept:
-                    idx = [np.append(a, d) for a in idx]
-                    val = [np.append(a, 1.0) for a in val]
-                if not idx:
-                    continue
-                y = part["y"].to_numpy(dtype=np.float64)
-                lens = np.array([len(a) for a in idx])
-                rows = np.repeat(np.arange(len(idx)), lens)
-                cols = np.concatenate(idx)
-                vals = np.concatenate(val)
-                margin = np.bincount(rows, weights=vals * w[cols], minlength=len(idx))
-                p = 0.5 * (1.0 + np.tanh(0.5 * margin))
-                r = p - y
-                h = p * (1.0 - p)
-                g += np.bincount(cols, weights=vals * r[rows], minlength=D)
-                # Pair products within each row, grouped by row length.
-                for length in np.unique(lens):
-                    sel = np.nonzero(lens == length)[0]
-                    ii = np.stack([idx[k] for k in sel])
-                    vv = np.stack([val[k] for k in sel])
-                    flat = (ii[:, :, None] * D + ii[:, None, :]).ravel()
-                    wts = (h[sel][:, None, None] * vv[:, :, None] * vv[:, None, :]).ravel()
-                    H += np.bincount(flat, weights=wts, minlength=D * D)
-                n += len(idx)
-        yield pd.DataFrame({"s": [np.concatenate([g, H]).tolist()], "n": [n]})
-
-    return partition_stats
-
-
-def _summed(stats: DataFrame, size: int) -> np.ndarray:
-    """Element-wise sum of per-partition arrays, in two levels."""
-    parts = max(1, stats.rdd.getNumPartitions())
-    groups = max(1, int(math.ceil(math.sqrt(parts))))
-    vec = stats.select((F.spark_partition_id() % groups).alias("grp"),
-                       array_to_vector("s").alias("s"))
-    level = vec.groupBy("grp").agg(Summarizer.sum(F.col("s")).alias("s")).collect()
-    total = np.zeros(size)
-    for r in level:
-        total += r["s"].toArray()
-    return total
-
-
-def newton_refine(df: DataFrame, features: str, label: str, coef: np.ndarray,
-                  intercept: float, penalty: np.ndarray, fit_intercept: bool = True,
-                  max_steps: int = 8, tol: float = 1e-7) -> tuple[np.ndarray, float, int]:
-    """Newton steps on sum of log losses + 0.5 · Σ penalty_j w_j².
-
-    Starts from (coef, intercept) and returns the refined pair and the number
-    of steps taken.  The intercept is never penalised.  Convergence is
-    quadratic, so once a step moves the weights by less than ``tol`` the
-    remaining error is of order ``tol`` squared and the loop stops.
+    width = len(w)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width if v is not None else 2 * width)
+        for batch in batches:
+            n = batch.num_rows
+            at = np.repeat(np.arange(n), batch.column("i").value_lengths().to_numpy())
+            slot = batch.column("i").flatten().to_numpy()
+            value = batch.column("v").flatten().to_numpy()
+
+            def times(x):
+                return np.bincount(at, value * x[slot], n) + x[-1]
+
+            def back(x, value=value):
+                out = np.bincount(slot, value * x[at], width)
+                out[-1] = x.sum()
+                return out
+
+            p = 0.5 * (1.0 + np.tanh(0.5 * times(w)))
+            h = p * (1.0 - p)
+            if v is not None:
+                total += back(h * times(v))
+            else:
+                total += np.concatenate([back(p - batch.column("y").to_numpy()), back(h, value * value)])
+        yield pa.RecordBatch.from_pydict({"s": pa.array([total], pa.list_(pa.float64()))})
+
+    # Added up in two levels: groups of partitions, then the group sums.
+    parts = rows.mapInArrow(sums, "s array<double>").select(
+        (F.spark_partition_id() % groups).alias("grp"), array_to_vector("s").alias("s"))
+    return sum(r["s"].toArray() for r in parts.groupBy("grp").agg(Summarizer.sum(F.col("s")).alias("s")).collect())
+
+
+def newton_refine(df: DataFrame, features: str, label: str, coef: np.ndarray, intercept: float,
+                  penalty: float, tol: float = 1e-9) -> tuple[np.ndarray, float]:
+    """The optimum of sum of log losses + penalty / 2 · ||w||², from a start near it.
+
+    The intercept is not penalised.  The objective curves by at least ``penalty``
+    along the weights, so a gradient below ``tol * penalty`` puts them within about
+    ``tol`` of the optimum.  The steps also end where rounding keeps the gradient
+    from falling any further.
     """
-    d = len(coef)
-    if d > MAX_NEWTON_WIDTH:
-        return coef, intercept, 0
     parts = vector_parts(features)
-    # The sparse form is built once and reused by every step.
+    # The sparse form is built once and reused by every pass.
     rows = df.select(parts["indices"].alias("i"), parts["values"].alias("v"),
                      F.col(label).cast("double").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
-    D = d + 1 if fit_intercept else d
-    w = np.append(coef, intercept) if fit_intercept else np.array(coef, dtype=float)
-    P = np.append(penalty, 0.0) if fit_intercept else np.asarray(penalty, dtype=float)
-    steps = 0
-    partition_stats = _stats_function(d, fit_intercept)
-    for _ in range(max_steps):
-        current = w.copy()
-        stats = rows.mapInPandas(lambda it, w=current: partition_stats(it, w),
-                                 schema="s array<double>, n long")
-        total = _summed(stats, D + D * D)
-        g = total[:D] + P * w
-        H = total[D:].reshape(D, D) + np.diag(P)
-        delta = np.linalg.lstsq(H, g, rcond=None)[0]
-        w = w - delta
-        steps += 1
-        if np.max(np.abs(delta)) <= tol * max(1.0, np.max(np.abs(w))):
+    groups = max(1, math.isqrt(rows.rdd.getNumPartitions()))
+    w = np.append(coef, intercept)
+    ridge = np.append(np.full(len(coef), float(penalty)), 0.0)
+
+    def gradient(at):
+        g, diagonal = np.split(_row_sums(rows, groups, at), 2)
+        return g + ridge * at, np.maximum(diagonal + ridge, np.finfo(float).tiny)
+
+    g, diagonal = gradient(w)
+    while (size := np.linalg.norm(g)) > tol * penalty:
+        left, step = -g, np.zeros(len(w))
+        scaled = left / diagonal
+        direction, dot = scaled, left @ scaled
+        for _ in range(len(w)):
+            curved = _row_sums(rows, groups, w, direction) + ridge * direction
+            length = dot / (direction @ curved)
+            step = step + length * direction
+            left = left - length * curved
+            if np.linalg.norm(left) <= max(tol * penalty / 2, STEP_REDUCTION * size):
+                break
+            scaled = left / diagonal
+            dot, before = left @ scaled, dot
+            direction = scaled + dot / before * direction
+        new_g, diagonal = gradient(w + step)
+        if np.linalg.norm(new_g) >= size:
             break
+        w, g = w + step, new_g
     rows.unpersist()
-    if fit_intercept:
-        return w[:-1], float(w[-1]), steps
-    return w, 0.0, steps
+    return w[:-1], float(w[-1])
