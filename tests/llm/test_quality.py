@@ -31,3 +31,9 @@ def test_rules_from_printed_trees():
                      Rule(((name, "<=", 5.0), (name, ">", 2.0))), Rule(((name, ">", 5.0),))]
     assert rules[2].holds({name: np.array([1.0, 3.0, 6.0])}).tolist() == [False, True, False]
     assert statistics_of(" \n ") == (0.0,) * len(STATISTICS)
+
+
+def test_repetition_at_the_end_of_a_text():
+    words = [f"w{i}" for i in range(50)] + ["again"] * 25
+    values = dict(zip(STATISTICS, statistics_of(" ".join(words)), strict=True))
+    assert (values["worst_distinct"], values["worst_repeat"]) == (26 / 50, 24 / 50)

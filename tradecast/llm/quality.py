@@ -46,7 +46,8 @@ def statistics_of(text: str) -> tuple[float, ...]:
     counts = Counter(words)
     same = list(map(eq, words, words[1:]))
     lines = [line for line in text.split("\n") if line]
-    starts = range(0, max(1, len(words) - STRETCH // 2), STRETCH)
+    # The last stretch ends with the text, so that no word is left out.
+    starts = {*range(0, max(1, len(words) - STRETCH // 2), STRETCH), max(0, len(words) - STRETCH)}
     return (
         float(len(words)), share(UPPER), share(DIGITS), share(SYMBOLS), share(MARKS),
         len(text) / len(words), len(counts) / len(words), max(counts.values()) / len(words),
