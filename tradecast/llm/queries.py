@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from tradecast.llm.decontamination import find_passages, hit_words, is_contaminated
 from tradecast.llm.exact_dedup import exact_groups
+from tradecast.llm.hard_negatives import mine_hard_negatives
 from tradecast.llm.html_text import extract_text
 from tradecast.llm.labelled import fold, labelled_sample
 from tradecast.llm.language_model import score_texts
+from tradecast.llm.line_dedup import drop_repeated_lines
 from tradecast.llm.ngram_join import near_duplicates
 from tradecast.llm.quality import fit_quality, score_quality
 from tradecast.llm.secrets import find_secrets
 from tradecast.llm.subwords import encode_and_decode
 from tradecast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tradecast.llm.url_rules import judge_urls
+from tradecast.llm.whitening import whitened_components
 from tradecast.sources.tables import table_path
 
 URL_RULES = [
@@ -131,3 +134,28 @@ def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class, class size and number of similar documents of every document."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def drop_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop long lines that five or more documents share, but for the newest of them."""
+    left = drop_repeated_lines(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened coordinates of every embedding.
+
+    ``deviation`` is NULL where its value doesn't fit a 64-bit number;
+    ``exact_deviation`` always holds it.
+    """
+    found = whitened_components(_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+                        "whitened", "explained", "identity_error", F.col("deviation").alias("exact_deviation"))
+
+
+def mine_embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 50th embedding; every seventh embedding gets the next label, as label noise."""
+    rows = _table(spark, folder, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
