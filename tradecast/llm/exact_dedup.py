@@ -72,9 +72,11 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Columns stay as they are.  Of rows that repeat both id and text one stays.
     """
+    # Joining and deduplicating on the same plain columns moves the texts once.
+    keys = ["_id", "_no_id", "_digest"]
+    own = {"_id": F.col(id_column).cast("string"), "_no_id": F.col(id_column).isNull()}
     winners = (exact_groups(docs, id_column, text_column).where("kept")
-               .select(F.col(id_column).alias("_id"), F.col("digest").alias("_digest")).distinct())
-    named = docs.withColumn("_digest", sha256(normalised(F.col(text_column))))
-    match = named[id_column].eqNullSafe(winners["_id"]) & (named["_digest"] == winners["_digest"])
-    kept = named.join(winners, match, "left_semi")
-    return kept.dropDuplicates([id_column, "_digest"]).drop("_digest")
+               .select(*[c.alias(name) for name, c in own.items()], F.col("digest").alias("_digest"))
+               .fillna({"_id": ""}).distinct())
+    named = docs.withColumns(own | {"_digest": sha256(normalised(F.col(text_column)))}).fillna({"_id": ""})
+    return named.join(winners, keys, "left_semi").dropDuplicates(keys).drop(*keys)
