@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradecast.llm.text import map_texts, words_of
+from tradecast.llm.text import map_texts, pieces, words_of
 
 #: Names of groups by kind; a name is only swapped for one of its own kind.
 IDENTITY_TERMS = (
@@ -170,6 +170,13 @@ def _descend(rows: list, width: int, ridge: float, swap_weight: float, steps: in
     return w, b
 
 
+def _margins(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
+    """The log-odds of being toxic; a text without any known feature has the intercept."""
+    known = model.weights.keys()
+    return np.array([model.intercept + sum([model.weights[x] for x in sorted(features_of(t or "") & known)])
+                     for t in texts])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``score`` (0 to 1) and ``predicted`` (0 or 1).
@@ -178,12 +185,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     """
 
     def make():
-        known = model.weights.keys()
-
         def scores(texts):
-            margins = np.array([model.intercept + sum([model.weights[x] for x in sorted(features_of(t) & known)])
-                                for t in texts])
-            score = 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
+            score = 1 / (1 + np.exp(-np.clip(_margins(model, texts), -500, 500)))
             return [pa.array(score), pa.array((score >= model.threshold).astype(np.int32))]
 
         return scores
@@ -194,12 +197,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """The documents that the model does not reject, with all their columns."""
+    limit, at = np.log(model.threshold / (1 - model.threshold)), docs.columns.index(text_column)
 
-    @F.pandas_udf("boolean")
-    def rejected(texts):
-        known = model.weights.keys()
-        limit = np.log(model.threshold / (1 - model.threshold))
-        return texts.map(lambda t: model.intercept + sum(
-            [model.weights[x] for x in sorted(features_of(t or "") & known)]) >= limit)
+    def kept(batches):
+        for batch in batches:
+            for piece in pieces(batch, at):
+                yield piece.filter(pa.array(_margins(model, piece.column(at).to_pylist()) < limit, pa.bool_()))
 
-    return docs.where(~rejected(F.col(text_column).cast("string")))
+    return docs.mapInArrow(kept, docs.schema)
