@@ -11,7 +11,7 @@ import pytest
 
 from tradecast.plans import encode_jobs, model_jobs
 from tradecast.plans.encode_jobs import _DENSE_ARRAY_SQL, _DENSE_ROWS_SQL
-from test_models import newton
+from test_models import newton, within_tolerance
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -98,6 +98,6 @@ def test_sparse_model_matches_brute_force(spark, folder):
     got = {r.slot: r for r in model_jobs.train_sparse_model_job(spark, folder).collect()}
     assert len(got) == width + 1
     coef = np.array([got[j].coefficient for j in range(width)])
-    assert np.max(np.abs(coef - w[:-1])) < 1e-8
-    assert got[-1].coefficient == pytest.approx(w[-1], abs=1e-6)
+    assert within_tolerance(coef, w[:-1])
+    assert within_tolerance(got[-1].coefficient, w[-1])
     assert [got[j].scale for j in range(width)] == pytest.approx(list(scale), rel=1e-9)

@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from tradecast import schema as S
 from tradecast.operators import vocabulary as V
 from tradecast.plans import encode_jobs, model_jobs, prepare_jobs, text_jobs
 from tradecast.sources.tables import read_table
@@ -80,13 +81,17 @@ def test_split_by_weight_is_shared_by_an_id(spark, folder):
         assert sides.setdefault(r.instance_id, r.side) == r.side
 
 
-def test_multi_hot_join_path_equals_encoder_path(spark, folder):
+def test_large_vocabularies_are_joined_by_shuffle(spark, folder):
     log = read_table(spark, folder, "ad_train_log")
-    a = encode_jobs.multi_hot_slots(log, "item_property_list")
-    b = encode_jobs.multi_hot_slots(log, "item_property_list", max_encoder_tokens=0)
-    def key(r):
-        return (r.instance_id, tuple(r.slots))
-    assert Counter(map(key, a.collect())) == Counter(map(key, b.collect()))
+    small = encode_jobs.assemble_layout(log, S.SPARSE_LAYOUT).collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = encode_jobs.assemble_layout(log, S.SPARSE_LAYOUT)
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        assert Counter(map(repr, large.collect())) == Counter(map(repr, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_vocabulary_numbering_across_tasks_equals_window(spark, folder):

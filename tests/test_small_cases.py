@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tradecast import schema as S
@@ -16,7 +17,7 @@ from tradecast.operators.metrics import (classification_report, confusion_matrix
                                          weighted_metrics)
 from tradecast.operators.scaling import (array_moments, min_max_scale, standardize_array,
                                          unit_variance_factors)
-from tradecast.functions.vectors import vector_parts
+from tradecast.plans.encode_jobs import multi_hot_slots
 
 
 def log_row(**kw):
@@ -66,21 +67,28 @@ def test_one_hot_unseen_error_and_ignore(spark):
     df = log_df(spark, [log_row(item_city_id=7)])
     spec = LayoutSpec([("onehot", "item_city_id")], {"item_city_id": ["-1", "2", "10"]})
     ignore = layout_encoder(spec, df, unseen="ignore", output_col="v").transform(df)
-    part = ignore.select(vector_parts("v").alias("p")).collect()[0].p
-    assert part.size == 3 and part.indices == [] and part.values == []
+    assert ignore.collect()[0].v == Vectors.sparse(3, {})
     strict = layout_encoder(spec, df, unseen="error", output_col="v").transform(df)
     with pytest.raises(Exception):
         strict.collect()
+    with pytest.raises(ValueError):
+        layout_encoder(LayoutSpec([("multihot", "item_category_list")], {"item_category_list": ["a"]}), df, "error")
 
 
 def test_multi_hot_repeats_count_once(spark):
     df = log_df(spark, [log_row(instance_id=1, item_category_list="a;a;c"),
-                        log_row(instance_id=2, item_category_list="b")])
-    spec = LayoutSpec([("multihot", "item_category_list")],
-                      {"item_category_list": ["a", "b", "c"]})
-    out = layout_encoder(spec, df, output_col="v").transform(df) \
-        .select("instance_id", vector_parts("v")["indices"].alias("s")).collect()
-    assert {r.instance_id: r.s for r in out} == {1: [0, 2], 2: [1]}
+                        log_row(instance_id=2, item_category_list="b"), log_row(instance_id=3)])
+    out = multi_hot_slots(df, "item_category_list").collect()
+    assert {r.instance_id: r.slots for r in out} == {1: [0, 2], 2: [1], 3: []}
+
+
+def test_unseen_token_fails_in_strict_mode(spark):
+    vocab = spark.createDataFrame([("item_category_list", v, i) for i, v in enumerate("ab")],
+                                  "feature string, value string, idx int")
+    df = log_df(spark, [log_row(instance_id=1, item_category_list="a;zzz")])
+    assert [r.slots for r in multi_hot_slots(df, "item_category_list", vocab).collect()] == [[0]]
+    with pytest.raises(Exception, match="zzz"):
+        multi_hot_slots(df, "item_category_list", vocab, unseen="error").collect()
 
 
 def test_fixed_one_hot_domains(spark):

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tradecast.operators.splits import hash_rank, sample_rows, split_exact, stratified_folds
+from tradecast.operators.splits import parts_by_share, sample_rows, split_exact, stratified_folds
 
 COLS = ["id", "label", "x"]
 
@@ -27,11 +27,28 @@ def test_split_exact_count_and_partition_independence(spark):
     assert len(a) == n
 
 
-def test_hash_rank_is_a_permutation(spark):
-    ranked, totals = hash_rank(table(spark, 5), COLS, "r")
-    ranks = sorted(r._rank for r in ranked.collect())
-    assert sum(totals.values()) == 460
-    assert ranks == list(range(460))
+def test_parts_have_exact_sizes_and_lose_no_row(spark):
+    df = table(spark, 5)
+    shares = [0.0, 0.001, 0.25, 0.5, 0.999, 1.0]
+    parted = parts_by_share(df, COLS, shares, "r").collect()
+    cuts = [0] + [math.ceil(x * 460 - 1e-9) for x in shares] + [460]
+    sizes = Counter(r.part for r in parted)
+    assert [sizes[k] for k in range(7)] == [b - a for a, b in zip(cuts, cuts[1:])]
+    assert Counter(r[:3] for r in map(tuple, parted)) == Counter(map(tuple, df.collect()))
+
+
+def test_cut_between_copies_of_one_row(spark, monkeypatch):
+    # Copies stay together unless the cut needs them apart.
+    monkeypatch.setattr("tradecast.operators.splits.HOT_SHARE", 1)
+    df = spark.createDataFrame([(1, 0, None)] * 9 + [(None, 0, 1.0)], "id long, label int, x double").repartition(3)
+    assert Counter(r.side for r in split_exact(df, COLS, 0.5).collect()) == {"test": 5, "train": 5}
+    assert split_exact(df.limit(0), COLS, 0.5).count() == 0
+
+
+def test_rows_are_assigned_where_they_are(spark):
+    rows = spark.range(5000).selectExpr("id", "cast(id % 2 as int) label", "cast(id as double) x")
+    for df in (split_exact(rows, COLS), stratified_folds(rows, COLS, "label")):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_stratified_folds_balanced_and_stable(spark):

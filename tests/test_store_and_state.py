@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tradecast import schema as S
+from tradecast.plans import sparse
 from tradecast.plans.outputs import RunFolder
 from tradecast.plans.prepare_jobs import ingest_lines
 from tradecast.plans.sparse import (SparseState, StateRegistry, checksum, fitted_sparse_state,
@@ -132,3 +133,22 @@ def test_registry_returns_the_committed_state(spark):
     assert again.coefficients() == first.coefficients()
     assert checksum(first.score(log), [S.ID, "probability"]) == \
         checksum(again.score(log), [S.ID, "probability"])
+
+
+def test_stored_log_finds_its_model_without_being_read(spark, monkeypatch):
+    run = RunFolder(spark, "test-catalogue")
+    log = run.write_and_read(sparse_log(spark, seed=9), "log")
+    reg = StateRegistry(spark, run.child("models"))
+    first = fitted_sparse_state(spark, log, reg, whole_files=True)
+    # The same rows in other files are known by their contents, and by their files from then on.
+    copy = run.write_and_read(log, "copy")
+
+    def fail(*_):
+        raise AssertionError("the log was read or fitted again")
+
+    monkeypatch.setattr(sparse, "train_sparse_state", fail)
+    assert fitted_sparse_state(spark, copy, reg, whole_files=True).coefficients() == first.coefficients()
+    real = sparse.table_fingerprint
+    monkeypatch.setattr(sparse, "table_fingerprint", lambda df: fail() if S.ID in df.columns else real(df))
+    for stored in (log, copy):
+        assert fitted_sparse_state(spark, stored, reg, whole_files=True).coefficients() == first.coefficients()

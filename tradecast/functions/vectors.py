@@ -1,4 +1,4 @@
-"""Vector expressions over ARRAY<DOUBLE> columns and ML vectors.
+"""Vector expressions over ARRAY<DOUBLE> columns.
 
 Norms and cosines are higher-order SQL functions (``aggregate``,
 ``zip_with``) so they stay inside whole-stage code generation.
@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _c(col: Column | str) -> Column:
@@ -42,55 +41,3 @@ def cosine(a: Column | str, b: Column | str) -> Column:
     nb = F.sqrt(sum_of_squares(b))
     # Rounding can carry the quotient of equal directions just past 1.
     return F.when((na > 0) & (nb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot(a, b) / (na * nb))))
-
-
-# Storage form of an ML vector: type 0 = sparse, 1 = dense.
-VECTOR_STRUCT = T.StructType([
-    T.StructField("type", T.ByteType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
-
-def vector_parts(vec: Column | str) -> Column:
-    """Expose an ML vector as struct(size, indices, values) of its nonzeros.
-
-    The JSON form of a vector column is its storage struct, so this stays in
-    the JVM and costs O(nonzeros) for sparse vectors.  Dense vectors are
-    reduced to their nonzero positions as well.
-    """
-    parsed = F.from_json(F.to_json(F.struct(_c(vec).alias("v"))),
-                         T.StructType([T.StructField("v", VECTOR_STRUCT)]))["v"]
-    # A dense vector's storage form has no size field: its size is its length.
-    size = F.coalesce(parsed["size"], F.size(parsed["values"]))
-    dense_idx = F.filter(F.sequence(F.lit(0), size - 1),
-                         lambda i: F.element_at(parsed["values"], i + 1) != 0.0)
-    sparse_keep = F.filter(
-        F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("x")),
-        lambda p: p["x"] != 0.0)
-    is_dense = parsed["type"] == 1
-    indices = F.when(is_dense, F.when(size > 0, dense_idx)
-                     .otherwise(F.array().cast("array<int>"))) \
-        .otherwise(F.transform(sparse_keep, lambda p: p["i"]))
-    values = F.when(is_dense, F.filter(parsed["values"], lambda x: x != 0.0)) \
-        .otherwise(F.transform(sparse_keep, lambda p: p["x"]))
-    return F.struct(size.alias("size"), indices.alias("indices"),
-                    values.alias("values"))
-
-
-def linear_score(vec: Column | str, weights: list[float], intercept: float) -> Column:
-    """intercept + w·x for an ML vector column, touching only its nonzeros.
-
-    The weights are one array literal; each nonzero slot looks its weight up
-    by position, so the expression stays inside the JVM.
-    """
-    parts = vector_parts(vec)
-    wl = F.array(*[F.lit(float(x)) for x in weights])
-    pairs = F.arrays_zip(parts["indices"].alias("i"), parts["values"].alias("x"))
-    return F.aggregate(pairs, F.lit(float(intercept)),
-                       lambda acc, p: acc + p["x"] * F.element_at(wl, p["i"] + 1))
-
-
-def sigmoid(margin: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradecast import schema as S
-from tradecast.functions.vectors import vector_parts
 from tradecast.operators.filters import drop_missing, no_nulls
 
 # ---------------------------------------------------------------- dense
@@ -159,8 +158,9 @@ def layout_encoder(spec: LayoutSpec, sample: DataFrame, unseen: str = UNSEEN_IGN
 
     ``unseen="ignore"``: an unseen or NULL category sets no slot of its block
     (the width stays the vocabulary size).  ``unseen="error"``: the first
-    unseen or NULL category fails the job.  ``sample`` supplies only the
-    schema; no data is read while building the encoder.
+    unseen or NULL category fails the job; token lists can't be checked here, only
+    by ``slots.encode_slots``.  ``sample`` supplies only the schema; no data is read
+    while building the encoder.
 
     ``offsets`` shifts number slots by a constant (their mean).  With an
     unpenalised intercept this leaves the optimal weights unchanged and moves
@@ -169,6 +169,8 @@ def layout_encoder(spec: LayoutSpec, sample: DataFrame, unseen: str = UNSEEN_IGN
     converges in far fewer passes.
     """
     layout = spec.layout
+    if unseen == UNSEEN_ERROR and any(k == "multihot" for k, _ in layout):
+        raise ValueError("token lists have no strict mode in a model's encoder")
     stages = [SQLTransformer(statement=_prep_sql(layout, offsets))]
     one_hot = [c for k, c in layout if k == "onehot"]
     keep = unseen == UNSEEN_IGNORE
@@ -203,11 +205,3 @@ def number_slot_positions(spec: LayoutSpec) -> dict[str, int]:
 def layout_rows(df: DataFrame, layout: list[S.Block]) -> DataFrame:
     """Rows with no NULL in a column the layout reads."""
     return df.where(no_nulls(S.layout_columns(layout)))
-
-
-def as_index_arrays(df: DataFrame, vec_col: str, width: int,
-                    keep: list[str]) -> DataFrame:
-    """(keep..., width, indices, values) of a vector column's nonzero slots."""
-    parts = vector_parts(vec_col)
-    return df.select(*keep, F.lit(width).cast("int").alias("width"),
-                     parts["indices"].alias("indices"), parts["values"].alias("values"))

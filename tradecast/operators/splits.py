@@ -3,24 +3,24 @@
 Every assignment depends only on row contents and a seed, never on
 partitioning or arrival order.
 
-The exact holdout and the stratified folds need a global rank of rows in
-hash order.  A global sort would put everything through one ordering; here
-the rank is built in three distributed steps:
-
-1. copies of an identical row are numbered 0, 1, 2, ... (first within each
-   input partition, then offset by the counts of earlier partitions), so
-   even a row repeated a billion times spreads over all tasks;
-2. a 64-bit hash of (seed, contents, copy number) orders the rows; its top
-   bits form buckets whose sizes are counted (one small histogram brought to
-   the driver) and turned into running offsets;
-3. rows are ranked inside their bucket (a small window) and the bucket
-   offset is added.
+The exact holdout and the stratified folds cut the rows, in seeded hash order,
+at exact counts.  No row is moved or ranked for this:
+
+1. rows are counted by the first 16 bits of their hash;
+2. only the range that holds the cut is counted again by its next 16 bits, and
+   so on, until a bound between two hashes is found;
+3. a comparison with the bounds then assigns every row where it is.
+
+Copies of a row have one hash and stay together.  Where a content fills more than
+a ``HOT_SHARE``-th of the table, or a cut falls between copies, the copies get
+hashes of their own: identical rows are counted and written out again by number.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,12 @@ from tradecast import schema as S
 from tradecast.functions.hashing import content_key, h32
 from tradecast.session import cut_lineage
 
+# Hashes are counted by this many bits at a time.
+STEP_BITS = 16
+
+# A content that fills more than this share of the table has its copies spread.
+HOT_SHARE = 1000
+
 
 def weight_split_side(id_col: str = S.ID, salt: str = "11",
                       train_share: float = 0.7, buckets: int = 10000) -> Column:
@@ -68,76 +74,110 @@ def number_copies(df: DataFrame, cols: list[str]) -> DataFrame:
             .drop("_pid", "_mono", "_local", "_off"))
 
 
-def _bucket_bits(df: DataFrame, rows_per_task_bucket: int = 16) -> int:
-    """Bucket count from the input's partition count: about 16 buckets per
-    input partition keeps each bucket's ranking window small (a bucket holds
-    roughly 1/16 of a partition's rows) and the histogram at most 2^16 rows."""
-    parts = max(1, df.rdd.getNumPartitions())
-    return max(4, min(16, math.ceil(math.log2(parts * rows_per_task_bucket))))
+def _row_hash(cols: list[str], seed: str) -> Column:
+    """Seeded 64-bit hash of a row's contents; NULLs count by their column."""
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
 
 
-def hash_rank(df: DataFrame, cols: list[str], seed: str,
-              strata: str | None = None) -> tuple[DataFrame, dict]:
-    """Adds ``_rank``: 0-based position in seeded hash order (within ``strata``).
+def _with_own_hashes(keyed: DataFrame, contents: list[int], seed: str) -> DataFrame:
+    """``keyed`` with a hash for each single copy of the given contents.
 
-    Returns the ranked rows and the row count of each stratum.  Exact and
-    partition-independent; see the module notes for the plan.
+    Copies are counted where they lie and numbered across input partitions, so only
+    one row for each content and partition is shuffled.
     """
-    numbered = number_copies(df, cols)
-    bits = _bucket_bits(df)
-    h = F.xxhash64(F.lit(seed), F.col("_ckey"), F.col("_copy"))
-    # Top bits of the hash as an unsigned bucket number; within a bucket the
-    # hash with its sign bit flipped orders rows in the same unsigned order.
-    # Checkpointed into the shared folder: the copy numbering is computed once
-    # for both the histogram and the ranking, and a lost executor re-reads
-    # the checkpoint instead of redoing the shuffles.
-    hashed = cut_lineage(numbered.withColumn("_h", h)
-                         .withColumn("_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits))
-                         .withColumn("_okey",
-                                     F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)).cast("long"))))
-    group = [strata] if strata else []
-    sizes = (hashed.groupBy(*[F.col(g) for g in group], "_bucket")
-             .agg(F.count(F.lit(1)).alias("n")).collect())
-    # Bucket offsets: a running total per stratum over at most 2^16 buckets.
-    by_stratum: dict = {}
-    for r in sizes:
-        by_stratum.setdefault(r[strata] if strata else None, []).append((r["_bucket"], r["n"]))
-    offsets, totals = [], {}
-    for key, items in by_stratum.items():
-        run = 0
-        for b, n in sorted(items):
-            offsets.append((key, b, run))
-            run += n
-        totals[key] = run
-    schema = (f"{strata} {dict(df.dtypes)[strata]}, " if strata else "_s int, ") + \
-        "_bucket long, _boff long"
-    offs = df.sparkSession.createDataFrame(offsets, schema)
-    if not strata:
-        offs = offs.drop("_s")
-    within = Window.partitionBy(*group, "_bucket").orderBy("_okey", "_ckey", "_copy")
-    ranked = hashed.withColumn("_local", F.row_number().over(within) - 1)
-    out = (ranked.join(F.broadcast(offs), group + ["_bucket"])
-           .withColumn("_rank", (F.col("_boff") + F.col("_local")).cast("long"))
-           .drop("_h", "_bucket", "_okey", "_boff", "_local", "_ckey", "_copy"))
-    return out, totals
+    if not contents:
+        return keyed
+    columns, repeated = keyed.columns, F.col("_h").isin(contents)
+    counts = (keyed.where(repeated).withColumn("_pid", F.spark_partition_id())
+              .groupBy(*columns, "_pid").agg(F.count(F.lit(1)).alias("_n")))
+    end = F.sum("_n").over(Window.partitionBy(*columns).orderBy("_pid"))
+    copies = counts.withColumn("_end", end).select(
+        *columns, F.explode(F.sequence(F.col("_end") - F.col("_n"), F.col("_end") - 1)).alias("_copy"))
+    return keyed.where(~repeated).unionByName(
+        copies.withColumn("_h", F.xxhash64(F.lit(seed), "_copy", *columns)).drop("_copy"))
+
+
+def _exact_bounds(keys: DataFrame, shares: list[float]) -> tuple[dict, set[int]]:
+    """The hash from which on rows lie above each share of their stratum.
+
+    Returns {stratum: bounds} (None: no row lies above) and the contents whose copies
+    must be told apart first, because a cut falls between them or they are hot.
+    """
+    def counted(rows: DataFrame, shift: int) -> dict:
+        cells: dict = {}
+        for r in rows.groupBy("_s", F.shiftright("_h", shift).alias("cell")).count().collect():
+            cells.setdefault(r["_s"], []).append((r["cell"], r["count"]))
+        return {s: sorted(found) for s, found in cells.items()}
+
+    first = counted(keys, 64 - STEP_BITS)
+    sizes = {s: sum(n for _, n in cells) for s, cells in first.items()}
+    many = max(2, math.ceil(sum(sizes.values()) / HOT_SHARE))
+    crowded = {cell for cells in first.values() for cell, n in cells if n >= many}
+    apart = set()
+    if crowded:
+        within = keys.where(F.shiftright("_h", 64 - STEP_BITS).isin(list(crowded)))
+        apart = {r["_h"] for r in within.groupBy("_h").count().where(F.col("count") >= many).collect()}
+
+    bounds = {s: [None] * len(shares) for s in sizes}
+    # Cuts still sought: (stratum, number of the share) -> (rows below, cell that holds the cut).
+    sought = {(s, i): (math.ceil(share * n - 1e-9), None) for s, n in sizes.items() for i, share in enumerate(shares)}
+    for shift in range(64 - STEP_BITS, -1, -STEP_BITS):
+        if shift < 64 - STEP_BITS:
+            open_cells = list({cell for _, cell in sought.values()})
+            first = counted(keys.where(F.shiftright("_h", shift + STEP_BITS).isin(open_cells)), shift)
+        left = {}
+        for (s, i), (below, parent) in sought.items():
+            for cell, n in first[s]:
+                if parent is not None and cell >> STEP_BITS != parent:
+                    continue
+                if below == 0:
+                    bounds[s][i] = cell << shift
+                    break
+                if below < n:
+                    left[s, i] = below, cell
+                    break
+                below -= n
+        sought = left
+        if not sought:
+            break
+    return bounds, apart | {cell for _, cell in sought.values()}
+
+
+def parts_by_share(df: DataFrame, cols: list[str], shares: list[float], seed: str,
+                   strata: str | None = None) -> DataFrame:
+    """Adds ``part``: 0 for the first share of the rows in hash order, 1 up to the second, ...
+
+    ``shares`` rise from 0 to 1; of n rows (of a stratum) exactly ceil(share * n) lie below
+    a share.
+    """
+    keyed = df.withColumn("_h", _row_hash(cols, seed))
+    stratum = F.col(strata) if strata else F.lit(0)
+    while True:
+        keys = keyed.select(stratum.alias("_s"), "_h").persist(StorageLevel.MEMORY_AND_DISK)
+        bounds, apart = _exact_bounds(keys, shares)
+        keys.unpersist()
+        if not apart:
+            break
+        keyed = _with_own_hashes(keyed, sorted(apart), seed)
+    part = F.lit(0)
+    for s, found in bounds.items():
+        above = sum((F.when(F.col("_h") >= b, 1).otherwise(0) for b in found if b is not None), F.lit(0))
+        part = F.when(stratum.eqNullSafe(F.lit(s)), above).otherwise(part)
+    return keyed.withColumn("part", part).drop("_h")
 
 
 def split_exact(df: DataFrame, cols: list[str], fraction: float = 0.1,
                 seed: str = "holdout") -> DataFrame:
     """Adds ``side``: exactly ceil(fraction × n) rows are 'test'."""
-    ranked, totals = hash_rank(df, cols, seed)
-    n = sum(totals.values())
-    k = math.ceil(fraction * n - 1e-9)
-    return ranked.withColumn(
-        "side", F.when(F.col("_rank") < k, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_rank")
+    return (parts_by_share(df, cols, [fraction], seed)
+            .withColumn("side", F.when(F.col("part") == 0, "test").otherwise("train")).drop("part"))
 
 
 def stratified_folds(df: DataFrame, cols: list[str], label: str, folds: int = 3,
                      seed: str = "folds") -> DataFrame:
     """Adds ``fold``: per label value, fold sizes differ by at most one."""
-    ranked, _ = hash_rank(df, cols, seed, strata=label)
-    return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")
+    shares = [k / folds for k in range(1, folds)]
+    return parts_by_share(df, cols, shares, seed, strata=label).withColumnRenamed("part", "fold")
 
 
 def sample_rows(df: DataFrame, cols: list[str], fraction: float = 0.01,

@@ -14,17 +14,15 @@ from tradecast import schema as S
 from tradecast.operators import vocabulary as V
 from tradecast.operators.filters import drop_missing, drop_missing_demographics
 from tradecast.operators.layouts import (DENSE_WIDTH, UNSEEN_ERROR, UNSEEN_IGNORE,
-                                         LayoutSpec, as_index_arrays, assemble_dense, dense_rows,
+                                         assemble_dense, dense_rows,
                                          dense_slot_exprs, layout_encoder, layout_rows,
                                          one_hot_fixed)
 from tradecast.operators.scaling import (Moments, array_moments, min_max_scale,
-                                         standardize_array, unit_variance_scaler,
-                                         vector_moments)
+                                         standardize_array, vector_moments)
+from tradecast.operators.slots import encode_slots, with_scales
 from tradecast.plans.dense import labeled_examples
 from tradecast.plans.outputs import RunFolder
 from tradecast.plans.sparse import RAW, fit_layout
-from tradecast.functions.tokens import split_tokens
-from tradecast.functions.vectors import vector_parts
 from tradecast.sources.tables import read_table
 
 TRAIN = "ad_train_log"
@@ -166,45 +164,17 @@ def one_hot_fitted_job(spark: SparkSession, folder: str) -> DataFrame:
     return one_hot_fitted_long(_train(spark, folder), read_table(spark, folder, SCORE))
 
 
-# Token vocabularies up to this size are looked up inside the encoder (a
-# broadcast hash map); larger ones are joined by shuffle instead.
-MAX_ENCODER_TOKENS = 1_000_000
-
-
-def multi_hot_slots(log: DataFrame, feature: str,
-                    max_encoder_tokens: int = MAX_ENCODER_TOKENS) -> DataFrame:
+def multi_hot_slots(log: DataFrame, feature: str, vocab: DataFrame | None = None,
+                    unseen: str = UNSEEN_IGNORE) -> DataFrame:
     """(instance_id, slots): distinct vocabulary slots of each row's own tokens.
 
-    With a vocabulary of checked, bounded size a binary ``CountVectorizerModel``
-    looks tokens up in a broadcast hash map inside the JVM, so rows are never
-    regrouped.  Beyond the bound the tokens are joined to the vocabulary by
-    shuffle and regrouped per row (see ``multi_hot_slots_by_join``).
-    """
-    vocab = V.fit_token_vocabulary(log, [feature]).cache()
-    if vocab.count() > max_encoder_tokens:
-        return multi_hot_slots_by_join(log, feature, vocab)
-    spec = LayoutSpec([("multihot", feature)], V.vocabulary_lists(vocab))
-    enc = layout_encoder(spec, log, unseen=UNSEEN_IGNORE, output_col="v")
-    return enc.transform(log).select(S.ID, vector_parts("v")["indices"].alias("slots"))
-
-
-def multi_hot_slots_by_join(log: DataFrame, feature: str, vocab: DataFrame) -> DataFrame:
-    """Multi-hot slots for vocabularies too large to hold in one task.
-
-    Rows with the same id and the same list have the same slots, so the
-    slots are computed once per distinct (id, list): its distinct tokens are
-    joined to the vocabulary by shuffle (adaptive execution splits a hot
-    token) and regrouped per key, a group bounded by one list.  Every row
-    then joins back to its key's slots; a NULL list gives an empty array.
+    The vocabulary is fitted on ``log`` unless one is given.  With ``unseen="error"`` a
+    token that it lacks fails the job.
     """
-    rows = log.select(S.ID, F.col(feature).alias("_list"))
-    keys = rows.where(F.col("_list").isNotNull()).distinct()
-    toks = keys.select(S.ID, "_list",
-                       F.explode(F.array_distinct(split_tokens("_list"))).alias("value"))
-    slots = (toks.join(vocab.where(F.col("feature") == feature).select("value", "idx"), "value")
-             .groupBy(S.ID, "_list").agg(F.array_sort(F.collect_list("idx")).alias("slots")))
-    return (rows.join(slots, [S.ID, "_list"], "left")
-            .select(S.ID, F.coalesce("slots", F.array().cast("array<int>")).alias("slots")))
+    if vocab is None:
+        vocab = V.fit_token_vocabulary(log, [feature])
+    encoded = encode_slots(log, vocab, [("multihot", feature)], [S.ID], unseen)
+    return encoded.select(S.ID, F.col("indices").alias("slots"))
 
 
 def _multi_hot_sql(feature: str) -> str:
@@ -469,9 +439,7 @@ def assemble_dense_job(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_layout(log: DataFrame, layout: list[S.Block]) -> DataFrame:
     """(instance_id, width, indices, values) of a vocabulary layout."""
     rows = layout_rows(log, layout)
-    spec = fit_layout(rows, layout)
-    enc = layout_encoder(spec, rows, unseen=UNSEEN_ERROR, output_col=RAW)
-    return as_index_arrays(enc.transform(rows), RAW, spec.width, [S.ID])
+    return encode_slots(rows, V.fit_layout_vocabulary(rows, layout), layout, [S.ID], UNSEEN_ERROR)
 
 
 def assemble_sparse_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -519,7 +487,7 @@ def feature_moments_job(spark: SparkSession, folder: str) -> DataFrame:
     dense = array_moments(assemble_dense(log), "features", DENSE_WIDTH)
     rows = layout_rows(log, S.SPARSE_LAYOUT)
     spec = fit_layout(rows, S.SPARSE_LAYOUT)
-    enc = layout_encoder(spec, rows, unseen=UNSEEN_ERROR, output_col=RAW)
+    enc = layout_encoder(spec, rows, output_col=RAW)
     sparse = vector_moments(enc.transform(rows), RAW)
     return _moment_rows(spark, "dense", dense).unionByName(_moment_rows(spark, "sparse", sparse))
 
@@ -542,14 +510,9 @@ def standardize_population_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def scale_unit_variance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse slots divided by their population deviation; zeros stay zero."""
-    log = _train(spark, folder)
-    rows = layout_rows(log, S.SPARSE_LAYOUT)
-    spec = fit_layout(rows, S.SPARSE_LAYOUT)
-    enc = layout_encoder(spec, rows, unseen=UNSEEN_ERROR, output_col=RAW)
-    encoded = enc.transform(rows).select(S.ID, RAW).cache()
-    m = vector_moments(encoded, RAW)
-    scaled = unit_variance_scaler(m, RAW, "scaled").transform(encoded)
-    return as_index_arrays(scaled, "scaled", spec.width, [S.ID])
+    rows = layout_rows(_train(spark, folder), S.SPARSE_LAYOUT)
+    vocab, number_scales = with_scales(V.fit_layout_vocabulary(rows, S.SPARSE_LAYOUT), rows, S.SPARSE_LAYOUT)
+    return encode_slots(rows, vocab, S.SPARSE_LAYOUT, [S.ID], UNSEEN_ERROR, number_scales)
 
 
 MIN_MAX_SCALE_SQL = """

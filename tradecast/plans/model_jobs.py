@@ -15,18 +15,15 @@ from pyspark.sql import functions as F
 from tradecast import schema as S
 from tradecast.operators import metrics as Q
 from tradecast.operators.filters import drop_missing_demographics
-from tradecast.operators.layouts import (DENSE_WIDTH, UNSEEN_ERROR, layout_encoder,
-                                         layout_rows)
+from tradecast.operators.layouts import (DENSE_WIDTH, dense_rows, layout_encoder, layout_rows)
 from tradecast.operators.models import (c_grid, choose_c, coefficient_rows, cross_validate_c,
-                                        fit_logistic_c, fit_logistic_c_exact,
-                                        held_out_accuracy, held_out_log_loss,
+                                        fit_logistic_c, held_out_accuracy, held_out_log_loss,
                                         sized_for_fitting)
 from tradecast.operators.vocabulary import vocabulary_table
-from tradecast.operators.splits import split_exact
+from tradecast.operators.splits import split_by_weight, split_exact
 from tradecast.plans import encode_jobs as E
 from tradecast.plans import sparse as SP
-from tradecast.plans.dense import (FIT_ON_ALL, FIT_ON_TRAIN, dense_conversion_report, labeled_examples,
-                                   run_dense)
+from tradecast.plans.dense import FIT_ON_ALL, FIT_ON_TRAIN, dense_conversion_report, run_dense
 from tradecast.plans.next_day import next_day_report
 from tradecast.plans.outputs import RunFolder
 from tradecast.plans.prepare_jobs import ingest_lines
@@ -66,8 +63,7 @@ FROM ({_DENSE_ROWS_SQL}) d
 
 def split_by_weight_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train/test side of each dense example, from its id's hash and seed 11."""
-    ex, _ = labeled_examples(_train(spark, folder))
-    return ex.select(S.ID, "side")
+    return split_by_weight(dense_rows(_train(spark, folder))).select(S.ID, "side")
 
 
 def _sparse_sided(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
@@ -187,7 +183,7 @@ def sparse_state(spark: SparkSession, folder: str) -> SP.SparseState:
     Loaded from the registry when this exact data was fitted before,
     otherwise fitted and registered.
     """
-    return SP.fitted_sparse_state(spark, _train(spark, folder))
+    return SP.fitted_sparse_state(spark, _train(spark, folder), whole_files=True)
 
 
 def train_sparse_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,14 +192,14 @@ def train_sparse_model_job(spark: SparkSession, folder: str) -> DataFrame:
     log = _train(spark, folder)
     state = SP.train_sparse_state(log)
     # The registry folder is the written state that scoring jobs load.
-    SP.StateRegistry(spark).register(SP.table_fingerprint(log), state)
+    SP.StateRegistry(spark).register(list(SP.data_keys(log, whole_files=True)), state)
     return SP.coefficient_table(spark, state)
 
 
 def training_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of labelled rows the sparse model classifies correctly."""
     log = _train(spark, folder)
-    return SP.training_accuracy(log, SP.fitted_sparse_state(spark, log))
+    return SP.training_accuracy(log, sparse_state(spark, folder))
 
 
 def coefficient_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,14 +323,13 @@ def fit_logistic_default_job(spark: SparkSession, folder: str) -> DataFrame:
     """C = 1 model with intercept on the unscaled categorical layout, all rows."""
     rows = layout_rows(drop_missing_demographics(_train(spark, folder)), S.CATEGORICAL_LAYOUT)
     spec = SP.fit_layout(rows, S.CATEGORICAL_LAYOUT)
-    enc = layout_encoder(spec, rows, unseen=UNSEEN_ERROR, output_col=SP.SCALED)
+    enc = layout_encoder(spec, rows, output_col=SP.SCALED)
     data = enc.transform(rows).select(F.col(S.LABEL).cast("double").alias("label"),
                                       SP.SCALED)
     data = sized_for_fitting(data, rows.count()).cache()
-    coef, b = fit_logistic_c_exact(data, 1.0)
+    model = fit_logistic_c(data, 1.0)
     data.unpersist()
-    return spark.createDataFrame([(i, w) for i, w in enumerate(coef)] + [(-1, b)],
-                                 "slot int, coefficient double")
+    return coefficient_rows(spark, model, with_intercept=True)
 
 
 def categorical_layout_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,9 +362,8 @@ DATASET_SHAPE_SQL = _dataset_shape_sql()
 def dataset_shape_job(spark: SparkSession, folder: str) -> DataFrame:
     """Example count, width and test size of the dense and sparse training sets."""
     log = _train(spark, folder)
-    ex, _ = labeled_examples(log)
-    d = ex.agg(F.count(F.lit(1)).alias("rows"),
-               F.sum((F.col("side") == "test").cast("long")).alias("test")).collect()[0]
+    d = split_by_weight(dense_rows(log)).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum((F.col("side") == "test").cast("long")).alias("test")).collect()[0]
     rows = layout_rows(log, S.SPARSE_LAYOUT)
     spec = SP.fit_layout(rows, S.SPARSE_LAYOUT)
     n = rows.count()

@@ -12,23 +12,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecast import schema as S
-from tradecast.functions.vectors import linear_score, sigmoid
 from tradecast.operators.filters import drop_missing_demographics
 from tradecast.operators.layouts import (UNSEEN_IGNORE, LayoutSpec, layout_encoder,
                                          layout_rows, number_slot_positions)
 from tradecast.operators.metrics import accuracy, log_loss
 from tradecast.operators.models import (c_grid, choose_c, cross_validate_c, fit_logistic_c,
-                                        fit_logistic_c_exact, sized_for_fitting)
+                                        sized_for_fitting)
 from tradecast.operators.scaling import Moments, unit_variance_factors, unit_variance_scaler, \
     vector_moments
 from tradecast.operators.splits import split_exact, stratified_folds
@@ -36,6 +35,7 @@ from tradecast.operators.vocabulary import (fit_layout_vocabulary, vocabulary_li
                                             vocabulary_table)
 from tradecast.plans.dense import FIT_ON_ALL
 from tradecast.session import checkpoint_root
+from tradecast.sources.tables import read_if_written
 
 RAW = "raw_features"
 SCALED = "features"
@@ -50,46 +50,40 @@ def fit_layout(rows: DataFrame, layout: list[S.Block]) -> LayoutSpec:
 class SparseState:
     """Everything scoring needs: layout, vocabularies, scales and the model.
 
-    ``pipeline`` maps log rows to scaled slot vectors; ``coef`` and
-    ``centred_intercept`` score them.  ``offsets`` are the means subtracted
-    from number slots inside the pipeline (see ``layout_encoder``);
-    ``intercept`` reports the intercept for uncentred slots.
+    ``pipeline`` maps log rows to scaled slot vectors and scores them with its last
+    stage, the classifier.  ``offsets`` are the means subtracted from number slots
+    inside the pipeline (see ``layout_encoder``); ``intercept`` reports the intercept
+    for uncentred slots.
     """
 
     spec: LayoutSpec
     moments: Moments
     pipeline: PipelineModel
     offsets: dict[str, float]
-    coef: list[float]
-    centred_intercept: float
 
     def scales(self) -> list[float]:
         """Divisor of each slot (1 for constant slots)."""
         return [1.0 / f for f in unit_variance_factors(self.moments)]
 
     def coefficients(self) -> list[float]:
-        return list(self.coef)
+        return [float(w) for w in self.pipeline.stages[-1].coefficients.toArray()]
 
     @property
     def intercept(self) -> float:
         """b of p = sigmoid(w·(x / scale) + b), with x the uncentred slots."""
-        scales = self.scales()
+        scales, coef = self.scales(), self.coefficients()
         pos = number_slot_positions(self.spec)
-        shift = sum(self.coef[pos[c]] * off / scales[pos[c]] for c, off in self.offsets.items())
-        return float(self.centred_intercept) - shift
-
-    def probability(self, vec_col: str = SCALED):
-        """p = 1 / (1 + exp(-(w·x + b))) of a scaled slot vector column."""
-        return sigmoid(linear_score(vec_col, self.coef, self.centred_intercept))
+        shift = sum(coef[pos[c]] * off / scales[pos[c]] for c, off in self.offsets.items())
+        return float(self.pipeline.stages[-1].intercept) - shift
 
     def score(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """(keep..., probability) of every row, repeats included."""
         cols = keep if keep is not None else [S.ID]
-        out = self.pipeline.transform(df)
-        return out.select(*cols, self.probability().alias("probability"))
+        return self.pipeline.transform(df).select(
+            *cols, vector_to_array("probability")[1].alias("probability"))
 
     def save(self, path: str) -> None:
-        """Write vocabulary, scales, layout, pipeline and weights under one new folder."""
+        """Write vocabulary, scales, layout and pipeline under one new folder."""
         spark = SparkSession.getActiveSession()
         vocabulary_table(spark, self.spec.vocab).coalesce(1).write.mode("errorifexists") \
             .parquet(os.path.join(path, "vocabulary"))
@@ -99,10 +93,6 @@ class SparseState:
              for i, (k, c) in enumerate(self.spec.layout)],
             "block int, kind string, feature string, offset double")
         layout.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "layout"))
-        weights = spark.createDataFrame(
-            [(i, float(w)) for i, w in enumerate(self.coef)]
-            + [(-1, float(self.centred_intercept))], "slot int, weight double")
-        weights.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "weights"))
         self.pipeline.save(os.path.join(path, "pipeline"))
 
     @staticmethod
@@ -114,11 +104,7 @@ class SparseState:
         vocab = vocabulary_lists(spark.read.parquet(os.path.join(path, "vocabulary")))
         moments = Moments.load(spark, os.path.join(path, "scaler"))
         pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
-        weights = {r["slot"]: r["weight"]
-                   for r in spark.read.parquet(os.path.join(path, "weights")).collect()}
-        coef = [weights[i] for i in range(len(weights) - 1)]
-        return SparseState(LayoutSpec(layout, vocab), moments, pipeline, offsets, coef,
-                           weights[-1])
+        return SparseState(LayoutSpec(layout, vocab), moments, pipeline, offsets)
 
 
 def _label(df: DataFrame) -> DataFrame:
@@ -152,10 +138,9 @@ def train_sparse_state(log: DataFrame, c: float = 1.0,
     rows = layout_rows(log, layout)
     spec = fit_layout(rows, layout)
     train, m, enc, offsets, scaler = scaled_training_table(rows, spec, [])
-    coef, b = fit_logistic_c_exact(train, c, n=m.n)
+    model = fit_logistic_c(train, c, n=m.n)
     train.unpersist()
-    pipeline = PipelineModel(list(enc.stages) + [scaler])
-    return SparseState(spec, m, pipeline, offsets, coef, b)
+    return SparseState(spec, m, PipelineModel([*enc.stages, scaler, model]), offsets)
 
 
 def table_fingerprint(df: DataFrame) -> str:
@@ -172,16 +157,28 @@ def table_fingerprint(df: DataFrame) -> str:
            f"{int(r['b'] or 0) & (2 ** 64 - 1):016x}"
 
 
+def file_fingerprint(table: DataFrame) -> str | None:
+    """The same for the names, sizes and times of a table's files; None where it has none.
+
+    No file is opened: Spark lists them without their content.
+    """
+    paths = table.inputFiles()
+    if not paths:
+        return None
+    files = table.sparkSession.read.format("binaryFile").load(paths)
+    return table_fingerprint(files.select("path", "length", "modificationTime"))
+
+
 # Version of the saved state's folder layout; part of the registry path.
-STATE_FORMAT = "v2"
+STATE_FORMAT = "v3"
 
 
 class StateRegistry:
-    """Fitted sparse states under the shared folder, keyed by training data.
+    """Fitted sparse states under the shared folder, catalogued by training data.
 
-    A state is written to a fresh folder and then committed with a small
-    record naming it, so readers never see a half-written state and two
-    writers never overwrite each other.
+    A state is written to a fresh folder and then committed with a small record
+    naming it under each key of its data, so readers never see a half-written
+    state and two writers never overwrite each other.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -192,38 +189,60 @@ class StateRegistry:
     def _commit_path(self, key: str) -> str:
         return os.path.join(self.root, key, "committed")
 
+    def path(self, key: str) -> str | None:
+        """The folder of the state committed under ``key``."""
+        commits = read_if_written(self.spark, self._commit_path(key), "path string")
+        return min((r["path"] for r in commits.collect()), default=None) if commits is not None else None
+
     def lookup(self, key: str) -> SparseState | None:
-        try:
-            rows = self.spark.read.parquet(self._commit_path(key)).collect()
-        except AnalysisException:
-            return None
-        return SparseState.load(self.spark, rows[0]["path"]) if rows else None
-
-    def register(self, key: str, state: SparseState) -> str:
-        path = os.path.join(self.root, key, uuid.uuid4().hex)
+        path = self.path(key)
+        return SparseState.load(self.spark, path) if path else None
+
+    def commit(self, key: str, path: str) -> None:
+        # Appended: where another run committed the same state first, both are valid.
+        (self.spark.createDataFrame([(path,)], "path string").coalesce(1)
+         .write.mode("append").parquet(self._commit_path(key)))
+
+    def register(self, keys: list[str], state: SparseState) -> str:
+        path = os.path.join(self.root, "states", uuid.uuid4().hex)
         state.save(path)
-        try:
-            self.spark.createDataFrame([(path,)], "path string").coalesce(1) \
-                .write.mode("errorifexists").parquet(self._commit_path(key))
-        except AnalysisException:
-            pass  # another run committed the same state first; both are valid
+        for key in keys:
+            self.commit(key, path)
         return path
 
 
-def fitted_sparse_state(spark: SparkSession, log: DataFrame,
-                        registry: StateRegistry | None = None) -> SparseState:
+def data_keys(log: DataFrame, whole_files: bool) -> Iterator[str]:
+    """Catalogue keys of a log, the cheap one first: its files, then its contents.
+
+    ``whole_files`` says that the log is a stored table with all its rows.
+    """
+    files = file_fingerprint(log) if whole_files else None
+    if files:
+        yield files
+    yield table_fingerprint(log)
+
+
+def fitted_sparse_state(spark: SparkSession, log: DataFrame, registry: StateRegistry | None = None,
+                        whole_files: bool = False) -> SparseState:
     """The saved sparse state for ``log``.
 
-    Fitted and registered first when this data has no committed state yet;
-    either way the state returned is the one read back from its saved folder.
+    A stored table (``whole_files``) is recognised by its files' names, sizes and
+    times, without reading it; otherwise, or when these are new, by its contents.  A
+    state that doesn't exist yet is fitted and registered; the state returned is always
+    the one read back from its saved folder.
     """
-    reg = registry or StateRegistry(spark)
-    key = table_fingerprint(log)
-    found = reg.lookup(key)
-    if found is not None:
-        return found
-    reg.register(key, train_sparse_state(log))
-    return reg.lookup(key)
+    reg, missed = registry or StateRegistry(spark), []
+    for key in data_keys(log, whole_files):
+        path = reg.path(key)
+        if path:
+            break
+        missed.append(key)
+    else:
+        path = reg.register(missed, train_sparse_state(log))
+        missed = []
+    for key in missed:
+        reg.commit(key, path)
+    return SparseState.load(spark, path)
 
 
 def coefficient_table(spark: SparkSession, state: SparseState) -> DataFrame:
@@ -240,9 +259,7 @@ def coefficient_table(spark: SparkSession, state: SparseState) -> DataFrame:
 def training_accuracy(log: DataFrame, state: SparseState) -> DataFrame:
     """(rows, accuracy) of the state's predictions (p > 0.5) on the log's rows."""
     rows = layout_rows(log, state.spec.layout)
-    scored = state.pipeline.transform(_label(rows)).withColumn(
-        "prediction", (state.probability() > 0.5).cast("double"))
-    return accuracy(scored, "label", "prediction")
+    return accuracy(state.pipeline.transform(_label(rows)), "label", "prediction")
 
 
 @dataclass

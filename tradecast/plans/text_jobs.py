@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tradecast.functions import characters as C
 from tradecast.functions.vectors import cosine, vector_norm
-from tradecast.operators.vocabulary import bounded_broadcast
 from tradecast.plans.outputs import RunFolder
 from tradecast.sources.tables import read_table
 
@@ -141,8 +140,12 @@ WHERE l.vec IS NOT NULL AND r.vec IS NOT NULL AND len(l.vec) > 0 AND len(r.vec)
 
 
 def cosine_pairs(pairs: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(scored, rejected) pairs: cosine of the two items' vectors, or a reason."""
-    vecs = bounded_broadcast(vectors.select("item_id", "vec"))
+    """(scored, rejected) pairs: cosine of the two items' vectors, or a reason.
+
+    The vectors come from a stored table, so Spark knows their size in bytes and
+    broadcasts them only below its own limit.
+    """
+    vecs = vectors.select("item_id", "vec")
     left = vecs.select(F.col("item_id").alias("left_item_id"), F.col("vec").alias("lv"))
     right = vecs.select(F.col("item_id").alias("right_item_id"), F.col("vec").alias("rv"))
     joined = (pairs.select("pair_id", "left_item_id", "right_item_id")

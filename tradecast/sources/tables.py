@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +31,16 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes columns and pushes filters."""
     return spread(spark.read.parquet(table_path(folder, name)))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files under ``path``, or None where nothing has been written yet.
+
+    Anything else that keeps them from being read is an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
