@@ -30,6 +30,23 @@ def test_upsert_keeps_highest_version(spark):
                    ("meta", "itemid"): "other", ("info", "userid"): "u"}
 
 
+def test_upsert_rewrites_only_the_key_ranges_it_touches(spark):
+    schema = "row_key string, family string, qualifier string, value string, version long"
+    keys = [f"{i:x}{i}" for i in range(16)]
+    run = RunFolder(spark, "test-ranges")
+    first = store.KeyedStore(spark.createDataFrame([(k, "info", "id", value, version) for k in keys for value, version in (("older", 0), ("old", 1))], schema), 1)
+    one = first.upsert(spark.createDataFrame([("a10", "info", "id", "new", 2), ("a99", "info", "id", "new", 2)], schema),
+                       run.child("one"))
+    two = one.upsert(spark.createDataFrame([("b11", "info", "id", "newer", 3), ("a10", "info", "id", "late", 1)], schema),
+                     run.child("two"))
+    assert set(one.replaced) == {"a"} and set(two.replaced) == {"a", "b"}
+    assert two.upsert(spark.createDataFrame([], schema), run.child("none")) == two
+    want = {k: "old" for k in keys} | {"a10": "new", "a99": "new", "b11": "newer"}
+    assert sorted((r.row_key, r.value) for r in two.cells().collect()) == sorted(want.items())
+    whole = two.upsert(spark.createDataFrame([(k, "info", "id", "all", 9) for k in keys], schema), run.child("all"))
+    assert {r.value for r in whole.cells().where("row_key <> 'a99'").collect()} == {"all"}
+
+
 def test_typed_log_latest_version_writes_all_cells(spark):
     rows = []
     for ts, price in [(100, 1), (200, 2)]:

@@ -320,11 +320,11 @@ INGEST_LOG_LINES_SQL = _upsert_sql(_cells_from(
 # ------------------------------------------------------------------ the store
 
 def write_keyed_cells_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the typed log into the keyed store as a new snapshot."""
-    cells = read_table(spark, folder, CELLS)
+    """Upsert the typed log into the keyed store; returns all its cells."""
+    stored = store.KeyedStore.over(read_table(spark, folder, CELLS))
     new = store.typed_log_to_cells(_train(spark, folder))
-    run = RunFolder(spark, "write_keyed_cells")
-    return store.write_snapshot(store.upsert_cells(cells, new), run.child("snapshot"))
+    upserted = stored.upsert(new, RunFolder(spark, "write_keyed_cells").child("cells"), touches_all=True)
+    return upserted.cells().select(*store.CELL_COLUMNS)
 
 
 SCAN_CATALOG_TABLE_SQL = "SELECT row_key, " + ", ".join(
@@ -346,15 +346,16 @@ def scan_catalog_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, cells: DataFrame,
                  run: RunFolder) -> DataFrame:
-    """Parse lines, quarantine short ones, upsert into a new store snapshot."""
+    """Parse lines, quarantine short ones, upsert the rest; returns the store's cells."""
     parsed, rejected = text_log.parse_log_lines(lines, keep=["file_name", "line_no",
                                                              "received_at"])
     run.write(rejected, "rejected")
     new = store.parsed_lines_to_cells(parsed, store.epoch_millis(lines, "received_at"))
-    return store.write_snapshot(store.upsert_cells(cells, new), run.child("snapshot"))
+    upserted = store.KeyedStore.over(cells).upsert(new, run.child("cells"), touches_all=True)
+    return upserted.cells().select(*store.CELL_COLUMNS)
 
 
 def ingest_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines upserted into the keyed store, as a new snapshot."""
+    """Delivered lines upserted into the keyed store; returns all its cells."""
     return ingest_lines(spark, _lines(spark, folder), read_table(spark, folder, CELLS),
                         RunFolder(spark, "ingest_log_lines"))
