@@ -13,6 +13,7 @@ executors.  Cross-validation runs its independent fits concurrently.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 from tradecast.operators.metrics import accuracy, log_loss
 
+logger = logging.getLogger(__name__)
+
 # Tight tolerances so the fit lands on the optimum, not on an iteration count.
 EXACT_TOL = 1e-12
 EXACT_MAX_ITER = 2000
@@ -116,38 +119,27 @@ def cross_validate_c(data: DataFrame, grid: list[float], folds: int = 3,
     """(c, mean of ``measure`` over the held-out folds) per grid value.
 
     For each fold the other folds are the training rows, with the penalty
-    scaled by their own count.  The fold tables are cached once and every
-    (c, fold) fit is an independent Spark job submitted concurrently.
+    scaled by their own count.  All fits share ``data``, which the caller caches;
+    every (c, fold) fit is an independent Spark job submitted concurrently.
+    Fits that stop at ``max_iter`` are logged as warnings.
     """
-    n = data.count()
-    # Rows are ordered by content inside each partition, so the solver sums
-    # gradients in the same order whatever the upstream partitioning was:
-    # loosely converged fits, and the accuracies that rank C, are then
-    # reproducible from run to run.
-    order = [F.col(label), F.to_json(F.struct(F.col(features)))]
-    fold_sets = []
-    for k in range(folds):
-        tr = sized_for_fitting(data.where(F.col(fold_col) != k).select(features, label), n) \
-            .sortWithinPartitions(*order).cache()
-        te = sized_for_fitting(data.where(F.col(fold_col) == k).select(features, label), n) \
-            .cache()
-        fold_sets.append((tr, te, tr.count(), te.count()))
+    sizes = {r[fold_col]: r["count"] for r in data.groupBy(fold_col).count().collect()}
+    n = sum(sizes.values())
 
     def run(job):
         c, k = job
-        tr, te, n_tr, n_te = fold_sets[k]
-        if n_tr == 0 or n_te == 0:
+        n_te = sizes.get(k, 0)
+        if n_te in (0, n):
             return c, k, 0.0
-        m = fit_logistic(tr, 1.0 / (c * n_tr), fit_intercept=True, standardization=False,
-                         features=features, label=label, tol=tol, max_iter=max_iter)
-        return c, k, measure(m.transform(te), label)
+        m = fit_logistic(data.where(F.col(fold_col) != k), 1.0 / (c * (n - n_te)), fit_intercept=True,
+                         standardization=False, features=features, label=label, tol=tol, max_iter=max_iter)
+        if m.summary.totalIterations >= max_iter:
+            logger.warning("the fit for C = %g without fold %d stopped after %d iterations", c, k, max_iter)
+        return c, k, measure(m.transform(data.where(F.col(fold_col) == k)), label)
 
     jobs = [(c, k) for c in grid for k in range(folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run, jobs))
-    for tr, te, _, _ in fold_sets:
-        tr.unpersist()
-        te.unpersist()
     by_c: dict[float, list[float]] = {}
     for c, _, acc in results:
         by_c.setdefault(c, []).append(acc)
