@@ -158,7 +158,8 @@ def parts_by_share(df: DataFrame, cols: list[str], shares: list[float], seed: st
         keys.unpersist()
         if not apart:
             break
-        keyed = _with_own_hashes(keyed, sorted(apart), seed)
+        # Written once: encoders on top of this plan would run its branches over and over.
+        keyed = cut_lineage(_with_own_hashes(keyed, sorted(apart), seed))
     part = F.lit(0)
     for s, found in bounds.items():
         above = sum((F.when(F.col("_h") >= b, 1).otherwise(0) for b in found if b is not None), F.lit(0))
