@@ -31,6 +31,19 @@ def test_names_of_layouts_do_not_hide_the_text(page):
     assert main_text(page.format(PROSE, "Other. " + PROSE)) == PROSE.strip()
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_rules_decide_with_and_without_an_article_element(tag):
+    links = "<p><a href=/>Ten more stories that you and the others may like to read on the site today</a></p>"
+    listing = "Flour, sugar, butter, eggs, milk, vanilla, cinnamon, nutmeg, raisins, almonds, walnuts, honey."
+    page = f"<nav>Home</nav><div class=ad>{PROSE}</div><{tag}><h1>Cake</h1><p>Easy.</p><p>{listing}</p><p>{PROSE}</p>{links}</{tag}><footer>Us</footer>"
+    assert main_text(page) == "\n\n".join(["Cake", "Easy.", listing, PROSE.strip()])
+
+
+def test_outside_of_an_article_only_long_running_text_counts():
+    page = f"<div>{PROSE}</div><div>Call us for the best of all the offers that we have for you in the shop today.</div><article><p>{PROSE}</p></article><div>Top</div>"
+    assert main_text(page) == "\n\n".join([PROSE.strip()] * 2)
+
+
 @pytest.mark.parametrize("text", [
     "Rzeka była wysoka, więc mieszkańcy miasta musieli je opuścić i schronić się na suchych wzgórzach za lasem.",
     "Река поднялась высоко, и жителям города пришлось уйти на холмы, где было сухо и безопасно до самой весны.",

@@ -156,20 +156,20 @@ def in_listed_language(blocks: list[Block]) -> bool:
 def first_label(block: Block, has_article: bool, listed: bool) -> bool | None:
     """True for main text, False for other text, None where the block alone doesn't tell.
 
-    ``listed`` says whether stop words can be expected in the page's language.
+    On a page that marks its article, text outside of it must be long and clearly
+    running text to count.  ``listed`` says whether stop words can be expected in
+    the page's language.
     """
     if block.furniture or block.linked > MANY_LINKS * len(block.text):
         return False
-    if has_article:
-        return block.article
+    stops, words = stop_words_of(block.text)
+    if has_article and not block.article:
+        return listed and len(block.text) >= LONG and stops >= MANY_STOPS * words
     if is_short(block.text):
         return None
-    if not listed:
-        return True
-    stops, words = stop_words_of(block.text)
-    if stops >= MANY_STOPS * words or stops >= FEW_STOPS * words and len(block.text) >= LONG:
+    if not listed or stops >= MANY_STOPS * words or stops >= FEW_STOPS * words and len(block.text) >= LONG:
         return True
-    return None if stops >= FEW_STOPS * words else False
+    return None
 
 
 def without_layout_hints(blocks: list[Block]) -> list[Block]:
@@ -188,13 +188,13 @@ def without_layout_hints(blocks: list[Block]) -> list[Block]:
 def main_text(html: str) -> str:
     """The main text of a page, blocks joined by an empty line; empty if there is none.
 
-    Where a page marks its article, exactly the article's own blocks count.  An
-    undecided block between two that differ follows the nearer one, and the main
-    text where both are equally near; without any decided block it is left out.
+    An undecided block between two that differ follows the nearer one, and the main
+    text where both are equally near.  Menus, adverts and the like are no neighbours:
+    they say nothing about the text beside them.  Where no block can be decided, all
+    undecided ones count.
     """
-    blocks = without_layout_hints(blocks_of(html))
-    has_article = any(b.article and not b.furniture for b in blocks)
-    listed = has_article or in_listed_language(blocks)
+    blocks = [b for b in without_layout_hints(blocks_of(html)) if not b.furniture]
+    has_article, listed = any(b.article for b in blocks), in_listed_language(blocks)
     labels = [first_label(b, has_article, listed) for b in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
@@ -202,9 +202,9 @@ def main_text(html: str) -> str:
         while after < len(decided) and decided[after] < i:
             after += 1
         label = labels[i]
-        if label is None and decided:
+        if label is None:
             near = decided[max(0, after - 1):after + 1]
-            label = max((-abs(j - i), labels[j]) for j in near)[1]
+            label = max(((-abs(j - i), labels[j]) for j in near), default=(0, True))[1]
         if label:
             kept.append(block.text)
     return "\n\n".join(kept)
