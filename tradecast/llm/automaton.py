@@ -5,13 +5,15 @@ subset construction, and minimised.  The result is a pair of arrays: the next
 state by state and byte class, and for each state the set of patterns (as bits)
 that end there.  A text runs through it once, whatever the number of patterns.
 Bytes that no match can contain cut it into stretches, and all stretches of a batch
-advance side by side.
+advance side by side.  A ``Matcher`` then finds where the matches of one pattern start
+and end in a stretch: it walks backwards for the starts and forwards for the ends.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from re import _constants as K
 from re import _parser
 
@@ -68,6 +70,18 @@ class _Paths:
             return end
         raise ValueError(f"unsupported in a byte pattern: {kind}")
 
+    def turned(self) -> _Paths:
+        """The same automaton with every edge reversed, for reading backwards."""
+        other = _Paths()
+        for _ in self.edges:
+            other.state()
+        for state, (edges, free) in enumerate(zip(self.edges, self.free, strict=True)):
+            for accepted, nxt in edges:
+                other.edges[nxt].append((accepted, state))
+            for nxt in free:
+                other.free[nxt].append(state)
+        return other
+
     def closure(self, states) -> frozenset:
         found, todo = set(states), list(states)
         while todo:
@@ -103,9 +117,13 @@ def _bytes(kind, value, flags: int) -> frozenset:
 
 
 class Automaton:
-    """Tells which of several patterns occur in a text, in one pass over its bytes."""
+    """Tells which of several patterns occur in a text, in one pass over its bytes.
+
+    A match may start at any byte, or with ``anchored`` only at the first.  With
+    ``backwards`` a text's bytes are expected in reverse order.
+    """
 
-    def __init__(self, patterns: list[str]):
+    def __init__(self, patterns: list[str], anchored: bool = False, backwards: bool = False):
         paths = _Paths()
         begin = paths.state()
         ends = []
@@ -113,7 +131,13 @@ class Automaton:
             first = paths.state()
             paths.free[begin].append(first)
             ends.append(paths.add(_parser.parse(pattern), first, 0))
-        table, accepts = _determine(paths, begin, ends)
+        if backwards:
+            # One state before all ends; the pattern is then no longer told by its end.
+            last = paths.state()
+            for end in ends:
+                paths.free[end].append(last)
+            paths, begin, ends = paths.turned(), last, [begin]
+        table, accepts = _determine(paths, begin, ends, anchored)
         table, accepts = _minimise(table, accepts)
         # Bytes that every state treats alike share a column.
         columns, self.byte_class = np.unique(table, axis=1, return_inverse=True)
@@ -126,9 +150,33 @@ class Automaton:
         #: No match contains these bytes: they lead back to the start from every state.
         self.separates = (table == 0).all(axis=0)
         self.shortest = _shortest(table, accepts)
+        # A state that no byte leaves and that accepts nothing: no match can follow.
+        stuck = np.flatnonzero((table == np.arange(len(table))[:, None]).all(axis=1) & (accepts == 0))
+        self.dead = int(stuck[0]) * width if len(stuck) else -1
+
+    def walker(self) -> Callable[[Iterable[int]], Iterator[int]]:
+        """A function that gives the bits of the patterns ending at each byte of one short text.
+
+        It takes byte classes (``columns``) and stops early where no match can follow.
+        """
+        arcs, marks, dead = self.next.tolist(), self.accepts.tolist(), self.dead
+
+        def walk(columns):
+            state = 0
+            for column in columns:
+                state = arcs[state + column]
+                if state == dead:
+                    return
+                yield marks[state]
+
+        return walk
 
-    def scan(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Where each separated stretch of ``data`` starts, and the bits of the patterns in it.
+    def columns(self, data: bytes) -> bytes:
+        """The class of every byte."""
+        return data.translate(self.byte_class.astype(np.uint8).tobytes())
+
+    def scan(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each separated stretch of ``data`` starts, its length, and the bits of the patterns in it.
 
         Stretches too short for any match are left out.
         """
@@ -149,7 +197,36 @@ class Automaton:
             now = self.next[state[:n] + columns[starts[:n] + step]]
             state[:n] = now
             found[:n] |= self.accepts[now]
-        return starts, found
+        return starts, lengths, found
+
+
+class Matcher:
+    """Finds the matches of one pattern: leftmost, longest and without overlap.
+
+    ``valid`` is a narrower pattern that a match must also fit as a whole.  Those that
+    don't are left out, but the text that they take isn't searched again.
+    """
+
+    def __init__(self, pattern: str, valid: str):
+        self.forwards = Automaton([pattern, valid], anchored=True)
+        self.backwards = Automaton([pattern], backwards=True)
+        self.to_ends, self.to_starts = self.forwards.walker(), self.backwards.walker()
+
+    def spans(self, data: bytes) -> Iterator[tuple[int, int]]:
+        """Start and end (exclusive) of each match, in order; takes time in proportion to the length."""
+        last = len(data) - 1
+        starts = [last - i for i, bits in enumerate(self.to_starts(self.backwards.columns(data[::-1]))) if bits]
+        columns, free = memoryview(self.forwards.columns(data)), 0
+        while starts:
+            start = starts.pop()
+            if start < free:
+                continue
+            valid = 0
+            for end, bits in enumerate(self.to_ends(columns[start:]), start + 1):
+                if bits & 1:
+                    free, valid = end, bits & 2
+            if valid:
+                yield start, free
 
 
 def _shortest(table: np.ndarray, accepts: np.ndarray) -> int:
@@ -160,10 +237,14 @@ def _shortest(table: np.ndarray, accepts: np.ndarray) -> int:
     return steps
 
 
-def _determine(paths: _Paths, begin: int, ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Subset construction of the automaton that may start a match at any byte."""
+def _determine(paths: _Paths, begin: int, ends: list[int], anchored: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Subset construction of the automaton; unless anchored, it may start a match at any byte."""
     first = paths.closure([begin])
+    again = frozenset() if anchored else first
     number, rows, accepts, todo = {first: 0}, [], [], [first]
+    if anchored:
+        number[again] = 1
+        todo.append(again)
     while todo:
         states = todo.pop(0)
         accepts.append(sum(1 << i for i, end in enumerate(ends) if end in states))
@@ -172,11 +253,11 @@ def _determine(paths: _Paths, begin: int, ends: list[int]) -> tuple[np.ndarray,
             for accepted, nxt in paths.edges[state]:
                 for byte in accepted:
                     moves[byte].add(nxt)
-        row, known = [0] * 256, {}
+        row, known = [number[again]] * 256, {}
         for byte, targets in moves.items():
             key = frozenset(targets)
             if key not in known:
-                known[key] = paths.closure(key) | first
+                known[key] = paths.closure(key) | again
             target = known[key]
             if target not in number:
                 number[target] = len(number)

@@ -1,47 +1,49 @@
 """Finding passwords, keys and tokens that were left in texts.
 
 All rules run in one pass over the bytes of a batch (see ``automaton``); only
-texts in which a rule found something are then read again for exact positions.
+stretches in which a rule found something are then walked again by that rule's own
+automata, which give the exact positions.
 """
 
 from __future__ import annotations
 
-import re
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tradecast.llm.automaton import Automaton
+from tradecast.llm.automaton import Automaton, Matcher
 from tradecast.llm.text import map_texts
 
 
 class Rule(NamedTuple):
-    """``pattern`` gives the exact span; ``least`` is the length that ``group`` needs.
+    """``pattern`` gives the exact span, which counts only if it fits ``valid`` too.
 
-    ``trace`` is what the byte pass looks for: it occurs wherever a valid match does.
+    ``trace`` is what the pass over all bytes looks for: it occurs wherever a valid match does.
     """
 
     kind: str
     pattern: str
+    valid: str
     trace: str
-    group: int = 0
-    least: int = 0
 
 
-_ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+_SIGNED = r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
 
 RULES = (
-    Rule("assign", _ASSIGN, _ASSIGN, 2, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", 0, 20),
-    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{24}", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("code_host", r"gh[opsur]_[A-Za-z0-9]+", r"gh[opsur]_[A-Za-z0-9]", 0, 40),
-    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", r"xox[abprs]-[A-Za-z0-9-]", 0, 20),
-    Rule("maps", r"AIza[A-Za-z0-9_-]+", r"AIza[A-Za-z0-9_-]", 0, 39),
-    Rule("payment", r"[rs]k_live_[A-Za-z0-9]+", r"[rs]k_live_[A-Za-z0-9]", 0, 24),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"eyJ[A-Za-z0-9_-]+\.eyJ"),
+    Rule("assign", _ASSIGN + "+", _ASSIGN + "{6,}", _ASSIGN),
+    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{16,}", r"AKIA[A-Z0-9]"),
+    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{24,}", r"[0-9a-f]{24}"),
+    Rule("private_key", _PRIVATE_KEY, _PRIVATE_KEY, _PRIVATE_KEY),
+    Rule("code_host", r"gh[opsur]_[A-Za-z0-9]+", r"gh[opsur]_[A-Za-z0-9]{36,}", r"gh[opsur]_[A-Za-z0-9]"),
+    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", r"xox[abprs]-[A-Za-z0-9-]{15,}", r"xox[abprs]-[A-Za-z0-9-]"),
+    Rule("maps", r"AIza[A-Za-z0-9_-]+", r"AIza[A-Za-z0-9_-]{35,}", r"AIza[A-Za-z0-9_-]"),
+    Rule("payment", r"[rs]k_live_[A-Za-z0-9]+", r"[rs]k_live_[A-Za-z0-9]{16,}", r"[rs]k_live_[A-Za-z0-9]"),
+    Rule("signed_token", _SIGNED, _SIGNED, r"eyJ[A-Za-z0-9_-]+\.eyJ"),
 )
 
 SPANS = T.ArrayType(T.StructType([
@@ -49,43 +51,47 @@ SPANS = T.ArrayType(T.StructType([
     T.StructField("end", T.IntegerType())]))
 
 
-def exact_spans(text: str, rules) -> list[tuple[str, int, int]]:
-    """The rules' matches in one text, by start, then in the rules' order.
+@cache
+def _traces(rules: tuple[Rule, ...]) -> Automaton:
+    """All rules' traces in one automaton, built once in each Python worker."""
+    return Automaton([rule.trace for rule in rules])
 
-    Matches of one rule are leftmost, longest and do not overlap; those that are
-    too short are dropped.  Positions count code points, the end is exclusive.
-    """
-    found = [(m.start(), i, m.end(), rule.kind) for i, rule in enumerate(rules)
-             for m in re.finditer(rule.pattern, text, re.ASCII)
-             if m.end(rule.group) - m.start(rule.group) >= rule.least]
-    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+@cache
+def _matcher(rule: Rule) -> Matcher:
+    return Matcher(rule.pattern, rule.valid)
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per document: its id and ``spans`` (kind, start, end) of all secrets.
 
-    Empty and NULL texts have no spans; repeated rows are each reported.
+    Spans are sorted by start, then in the rules' order.  Matches of one rule are
+    leftmost, longest and do not overlap.  Positions count code points, the end is
+    exclusive.  Empty and NULL texts have no spans; repeated rows are each reported.
     """
 
     def make():
-        automaton = Automaton([rule.trace for rule in rules])
-        subsets = {}
+        automaton = _traces(rules)
 
         def spans(texts: list[str]) -> list:
             raw = [t.encode("utf-8", "surrogatepass") for t in texts]
-            starts, found = automaton.scan(b"\n".join(raw))
-            sizes = np.array([len(r) + 1 for r in raw])
-            row = np.searchsorted(np.cumsum(sizes), starts, side="right")
-            bits = np.zeros(len(texts), found.dtype)
-            np.bitwise_or.at(bits, row, found)
+            data = b"\n".join(raw)
+            starts, lengths, found = automaton.scan(data)
+            hit = np.flatnonzero(found)
+            begins = np.cumsum([0] + [len(r) + 1 for r in raw])
+            row = np.searchsorted(begins, starts[hit], side="right") - 1
+            # Stretches are plain ASCII; only the bytes before them may be parts of longer characters.
+            inner = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) == 0x80)
+            offset = (starts[hit] - np.searchsorted(inner, starts[hit])
+                      - begins[row] + np.searchsorted(inner, begins[row]))
             out = [[] for _ in texts]
-            for i in np.flatnonzero(bits).tolist():
-                b = int(bits[i])
-                if b not in subsets:
-                    subsets[b] = [rule for k, rule in enumerate(rules) if b >> k & 1]
-                out[i] = [{"kind": k, "start": s, "end": e} for k, s, e in exact_spans(texts[i], subsets[b])]
-            return [out]
+            for start, length, bits, text, at in zip(*(x.tolist() for x in (
+                    starts[hit], lengths[hit], found[hit], row, offset)), strict=True):
+                for k, rule in enumerate(rules):
+                    if bits >> k & 1:
+                        out[text] += [(at + i, k, at + j) for i, j in _matcher(rule).spans(data[start:start + length])]
+            return [[[{"kind": rules[k].kind, "start": i, "end": j} for i, k, j in sorted(one)] for one in out]]
 
         return spans
 
