@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradecast.llm.labelled import fold, labelled_sample
-from tradecast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, swapped
+from tradecast.llm.toxicity import IDENTITY_TERMS, drop_toxic, fit_toxicity, score_toxicity, swapped
 
 CALM = "the weather report says that rain moves north over hills towards evening and roads stay dry".split()
 RUDE = ["vile", "rotten", "dreadful", "hateful"]
@@ -56,6 +56,16 @@ def test_sample_is_bounded_and_leaves_out_unusable_rows(tables):
     rows = labelled_sample(docs, more, "toxic", F.col("doc_id") >= 4, 50).collect()
     assert len(rows) == 100 and min(r.doc_id for r in rows) >= 8
     assert sum(r.weight for r in rows) == pytest.approx(892)
+    clashing = docs.selectExpr("*", "'x' AS label", "'y' AS weight")
+    again = labelled_sample(clashing, more, "toxic", F.col("doc_id") >= 4, 50)
+    assert again.columns == ["doc_id", "text", "label", "weight"] and sorted(again.collect()) == sorted(rows)
+
+
+def test_few_labels_suffice(tables):
+    docs, labels = tables
+    few = labelled_sample(docs, labels, "toxic", F.col("doc_id") < 120, 400)
+    got = score_toxicity(docs, fit_toxicity(few)).where("doc_id >= 120").join(labels, "doc_id")
+    assert got.where("predicted != toxic").count() <= 0.05 * got.count()
 
 
 def test_odd_rows_and_missing_labels(spark, tables):
@@ -73,4 +83,7 @@ def test_odd_rows_and_missing_labels(spark, tables):
 
 def test_swaps_stay_within_a_kind():
     assert swapped("Women and a Muslim", 1) == "men and a jewish"
+    assert swapped("Frauen und Juden", 1) == "männer und buddhisten"
     assert swapped("nobody here", 1) is None
+    names = [name for kind in IDENTITY_TERMS for name in kind]
+    assert len(names) == len(set(names))

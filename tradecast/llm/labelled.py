@@ -20,7 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     ``usable`` tells which ids may be learned from.  Rows of ``labels`` without id
     or label are left out, as are ids with contradicting labels.  Returns the
     columns of ``docs``, ``label`` (double) and ``weight``: how many labelled
-    documents of its class a sampled one stands for.
+    documents of its class a sampled one stands for.  Columns of these two names
+    in ``docs`` are replaced.
     """
     clean = (labels.where(usable & F.col(id_column).isNotNull() & F.col(label).isNotNull())
              .groupBy(F.col(id_column).alias("_id"))
@@ -35,4 +36,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     if chosen is None:
         chosen = clean.withColumn("weight", F.lit(1.0)).limit(0)
     # At most ``per_class`` ids and labels of each class: small at any size of the tables.
+    docs = docs.drop("label", "weight")
     return docs.join(F.broadcast(chosen), docs[id_column] == chosen["_id"]).drop("_id")

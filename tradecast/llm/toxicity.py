@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from tradecast.llm.text import map_texts, pieces, words_of
 
-#: Names of groups by kind; a name is only swapped for one of its own kind.
+#: Names of groups by kind in English, German, French and Spanish; a name is only
+#: swapped for one of its own kind and language.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
@@ -29,6 +30,18 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "transgender", "straight"),
     ("immigrants", "refugees", "natives", "foreigners"),
     ("black", "white", "brown"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("afrikaner", "asiaten", "europäer", "amerikaner", "araber"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("chrétiens", "musulmans", "juifs", "bouddhistes", "athées"),
+    ("africains", "asiatiques", "européens", "américains", "arabes"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("cristianos", "musulmanes", "judíos", "budistas", "ateos"),
+    ("africanos", "asiáticos", "europeos", "americanos", "árabes"),
+    ("inmigrantes", "refugiados", "extranjeros"),
 )
 
 #: Word beginnings of these lengths are features beside the whole words.
@@ -65,12 +78,14 @@ def swapped(text: str, shift: int, terms=IDENTITY_TERMS) -> str | None:
 
 
 def fit_toxicity(sample: DataFrame, text_column: str = "text", n_features: int = 4000,
-                 least_documents: int = 4, ridge: float = 1e-5, swap_weight: float = 5.0,
+                 least_documents: int = 4, least_difference: float = 10.0, ridge: float = 1e-5, swap_weight: float = 5.0,
                  swaps: int = 2, threshold: float = 0.7, terms=IDENTITY_TERMS) -> ToxicityModel:
     """Fit the classifier on a bounded sample with ``label`` and ``weight``.
 
     Features are the ``n_features`` terms whose share of toxic and other texts
-    differs most against chance, among those in ``least_documents`` texts or more.
+    differs most against chance, among those in ``least_documents`` texts or more
+    whose chi-square is at least ``least_difference``: with few labels, most other
+    terms differ by accident and would take weight from those that matter.
     Only the sampled texts' positions of these features reach the driver.  With
     labels of one class only, or none, the model returns that class's share (0
     without labels) for every text.
@@ -93,8 +108,8 @@ def fit_toxicity(sample: DataFrame, text_column: str = "text", n_features: int =
               .where(F.col("toxic") + F.col("other") >= least_documents))
     p, q = F.col("toxic") / n_toxic, F.col("other") / n_other
     mean = (F.col("toxic") + F.col("other")) / (n_toxic + n_other)
-    strength = (p - q) * (p - q) / (mean * (1 - mean) + 1e-9)
-    chosen = [bytes(r["term"]) for r in counts.orderBy(strength.desc(), "term").limit(n_features).collect()]
+    strength = (p - q) * (p - q) / (mean * (1 - mean) + 1e-9) * (n_toxic * n_other / (n_toxic + n_other))
+    chosen = [bytes(r["term"]) for r in counts.where(strength >= least_difference).orderBy(strength.desc(), "term").limit(n_features).collect()]
     number = {term: i for i, term in enumerate(chosen)}
 
     def positions(batches):
