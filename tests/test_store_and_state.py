@@ -47,6 +47,15 @@ def test_upsert_rewrites_only_the_key_ranges_it_touches(spark):
     assert {r.value for r in whole.cells().where("row_key <> 'a99'").collect()} == {"all"}
 
 
+def test_a_snapshot_holds_records_whole(spark):
+    run = RunFolder(spark, "test-whole")
+    initial = spark.createDataFrame([("a1", "info", "itemid", "1", 1), ("b2", "meta", "itemid", "2", 2)],
+                                    "row_key string, family string, qualifier string, value string, version long")
+    cells = ingest_lines(spark, _lines(spark), initial, run)
+    assert cells.count() == 7 * 28 + 2
+    assert spark.read.parquet(run.child("cells")).count() == 7 + 2
+
+
 def test_typed_log_latest_version_writes_all_cells(spark):
     rows = []
     for ts, price in [(100, 1), (200, 2)]:
