@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+
 from tradecast.llm.components import connected_components
-from tradecast.llm.ngram_join import drop_near_duplicates, min_hashes, near_duplicates, shingles_of
+from tradecast.llm.ngram_join import (_connect, _unconnected, drop_near_duplicates, min_hashes, near_duplicates,
+                                      shingles_of)
 
 
 def corpus(seed):
@@ -47,6 +50,16 @@ def test_large_clusters_are_shared_between_tasks(spark, monkeypatch):
     rows = list(enumerate(corpus(8)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(docs).select("doc_id", "class_id", "class_size", "links").collect()) == plain(rows)
+    assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == {r[1] for r in plain(rows)}
+
+
+def test_connected_documents_are_not_compared_again():
+    near, node = np.arange(6), np.array([10, 12, 14, 11, 13, 15])
+    _connect(near, node, 2, np.array([4, 5]))
+    _connect(near, node, 3, np.array([5]))
+    assert node[near].tolist() == [10, 12, 11, 11, 11, 11]
+    assert _unconnected(near, 2, np.arange(3, 6)).tolist() == []
+    assert _unconnected(near, 1, np.arange(2, 6)).tolist() == [2, 3, 4, 5]
 
 
 def test_odd_tables(spark):

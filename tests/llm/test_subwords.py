@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from tradecast.llm.subwords import encode_and_decode, plain_tokenizer
+from tradecast.llm.subwords import WORDS_AT_ONCE, encode_and_decode, ids_of_words, plain_tokenizer
 
 TEXTS = ["Hello, world's BEST  café́ don't", "", None, "a<|endoftext|>B <|startoftext|", "ΑΣ İstanbul ½²٣ x_y",
          "tab\x1c\x1dsplit\x85here there​zero", "日本語 12345 😀😀!!??", "fi ligature ﬁ", "word " * 30_000, "'s't 'S (\"'re"]
@@ -28,5 +28,19 @@ def test_ids_and_decoded_text_equal_the_tokenizer(spark, definition):
     assert sorted((r.doc_id or 0, bytes(r.ids), r.decoded) for r in got) == sorted(want)
 
 
+def test_words_are_encoded_a_few_at_a_time(definition):
+    tokenizer, sizes = plain_tokenizer(definition), []
+
+    class Counting:
+        def encode_batch(self, words, **options):
+            sizes.append(len(words))
+            return tokenizer.encode_batch(words, **options)
+
+    words = [f"w{i}" for i in range(2 * WORDS_AT_ONCE + 1)]
+    ids = ids_of_words(Counting(), words + words)
+    assert sizes == [WORDS_AT_ONCE, WORDS_AT_ONCE, 1]
+    assert ids == {w: tokenizer.encode(w, add_special_tokens=False).ids for w in words}
+
+
 def test_empty_table(spark, definition):
     assert encode_and_decode(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0

@@ -176,11 +176,9 @@ def _clusters(sketches: DataFrame) -> DataFrame:
             node, hashes, split = block.column("node").to_numpy(), _signatures(block.column("hashes")), _split(block)
             near = np.arange(len(node))
             for i in range(split or len(node)):
-                others = np.arange(split or i + 1, len(node))
-                for j in others[may_reach(np.broadcast_to(hashes[i], (len(others), HASHES)), hashes[others], least)].tolist():
-                    _unite(near, node, i, j)
-            roots = np.array([_root(near, i) for i in range(len(node))], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[roots])], names=["a", "b"])
+                others = _unconnected(near, i, np.arange(split or i + 1, len(node)))
+                _connect(near, node, i, others[may_reach(np.broadcast_to(hashes[i], (len(others), HASHES)), hashes[others], least)])
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[near])], names=["a", "b"])
 
     hashes = sketches.select("node", "hashes")
     members = hashes.mapInArrow(bands, "node long, band long")
@@ -220,11 +218,13 @@ def _split(block: pa.Table) -> int:
     return 0 if block.column("own")[0].as_py() else int((part == part[0]).sum())
 
 
-def _links(texts: DataFrame) -> DataFrame:
-    """Compare all pairs in each cluster (``cluster``, ``node``, ``copies``, ``text``).
+def _links(texts: DataFrame, counted: bool) -> DataFrame:
+    """Compare the pairs in each cluster (``cluster``, ``node``, ``copies``, ``text``).
 
     Returns rows of ``node``, ``links`` (similar documents found, copies counted)
-    and ``near``, the smallest document that the block connects it to.
+    and ``near``, the smallest document that the block connects it to.  Unless links
+    are ``counted``, pairs that others connect already are left out: a group of near
+    copies then takes about one comparison for each member instead of one for each pair.
     """
     least = least_agreements(THRESHOLD)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,6 +241,8 @@ def _links(texts: DataFrame) -> DataFrame:
             found, near = np.zeros(len(node), np.int64), np.arange(len(node))
             for i in range(split or len(node)):
                 others = np.arange(split or i + 1, len(node))
+                if not counted:
+                    others = _unconnected(near, i, others)
                 others = others[may_reach(np.broadcast_to(hashes[i], (len(others), HASHES)), hashes[others], least)]
                 mine[sets[i]] = True
                 both = np.array([np.count_nonzero(mine[sets[j]]) for j in others.tolist()], np.int64)
@@ -248,30 +250,29 @@ def _links(texts: DataFrame) -> DataFrame:
                 similar = others[both >= THRESHOLD * (sizes[i] + sizes[others] - both) - 1e-9]
                 found[i] += copies[similar].sum()
                 found[similar] += copies[i]
-                for j in similar.tolist():
-                    _unite(near, node, i, j)
+                _connect(near, node, i, similar)
             kept = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(node[kept]), pa.array(found[kept]), pa.array(node[[_root(near, i) for i in kept.tolist()]].astype(np.int64))],
+                [pa.array(node[kept]), pa.array(found[kept]), pa.array(node[near[kept]].astype(np.int64))],
                 names=["node", "links", "near"])
 
     return _in_blocks(texts, "cluster", "copies", "text").mapInArrow(compare, "node long, links long, near long")
 
 
-def _root(near: np.ndarray, i: int) -> int:
-    while near[i] != i:
-        near[i] = near[near[i]]
-        i = near[i]
-    return int(i)
+def _unconnected(near: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Those of the others that nothing connects to document ``i`` yet."""
+    return others[near[others] != near[i]]
 
 
-def _unite(near: np.ndarray, node: np.ndarray, i: int, j: int) -> None:
-    """Connect two documents; the smallest of all that are connected is their root."""
-    a, b = _root(near, i), _root(near, j)
-    near[a if node[a] > node[b] else b] = b if node[a] > node[b] else a
+def _connect(near: np.ndarray, node: np.ndarray, i: int, others: np.ndarray) -> None:
+    """Connect a document to others; ``near`` points to the smallest of all that are connected."""
+    roots = np.unique(near[np.append(others, i)])
+    if len(roots) > 1:
+        near[np.isin(near, roots)] = roots[np.argmin(node[roots])]
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    counted: bool = True) -> DataFrame:
     """One row per document with its class of near duplicates.
 
     Returns the id column, ``class_id`` (the smallest id among all documents that it
@@ -279,7 +280,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``links``: how many other documents have a similarity of at least ``THRESHOLD``.
     Ids are whole numbers.  Texts without words are copies of each other.  Rows
     without an id are left out; rows that repeat an id and a text count once, and an
-    id with several texts joins their classes.
+    id with several texts joins their classes.  Without ``counted`` only the classes are
+    complete, not the ``links``; large classes are then found much faster.
     """
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("node"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
@@ -291,7 +293,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     texts = (rows.join(clusters, "node").join(copies.groupBy(F.col("first").alias("node")).agg(F.max("copies").alias("copies")), "node")
              .select(F.col("root").alias("cluster"), "node", "copies", "text"))
-    found = cut_lineage(_links(texts))
+    found = cut_lineage(_links(texts, counted))
     classes = connected_components(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node", "left")
 
@@ -310,5 +312,5 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Rows without an id stay.
     """
-    others = near_duplicates(docs, id_column, text_column).where(F.col(id_column) != F.col("class_id")).select(id_column)
+    others = near_duplicates(docs, id_column, text_column, counted=False).where(F.col(id_column) != F.col("class_id")).select(id_column)
     return docs.join(others, id_column, "left_anti").select(docs.columns)

@@ -27,6 +27,9 @@ from tradecast.llm.text import pieces
 #: Unicode white space as the tokenizer's patterns mean it.
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: Words that a tokenizer encodes in one call.
+WORDS_AT_ONCE = 4096
+
 
 class Splitter:
     """Splits texts into the words that the tokenizer encodes on their own."""
@@ -60,6 +63,19 @@ def plain_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def ids_of_words(tokenizer: Tokenizer, words: list[str]) -> dict[str, list[int]]:
+    """The ids of each distinct word.
+
+    The tokenizer's full answers take over a kilobyte for each word, so it gets
+    ``WORDS_AT_ONCE`` and only their ids are kept.
+    """
+    once, ids = list(dict.fromkeys(words)), {}
+    for start in range(0, len(once), WORDS_AT_ONCE):
+        part = once[start:start + WORDS_AT_ONCE]
+        ids.update((w, e.ids) for w, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False), strict=True))
+    return ids
+
+
 def encode_and_decode(docs: DataFrame, definition: str, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``ids`` and ``decoded``.
@@ -108,8 +124,7 @@ def encode_and_decode(docs: DataFrame, definition: str, id_column: str = "doc_id
         for group in groups(batches, "bucket"):
             asked = [decompressor().decompress(w).decode("utf-8", "surrogatepass").split("\n")
                      for w in group.column("words").to_pylist()]
-            once = list(dict.fromkeys(w for words in asked for w in words))
-            ids = {w: e.ids for w, e in zip(once, tokenizer.encode_batch(once, add_special_tokens=False), strict=True)}
+            ids = ids_of_words(tokenizer, [w for words in asked for w in words])
             yield pa.RecordBatch.from_arrays(
                 [group.column("chunk").combine_chunks(), group.column("bucket").combine_chunks(),
                  pa.array([packed(np.array([len(ids[w]) for w in words])) for words in asked], pa.binary()),
