@@ -1,9 +1,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tradecast.llm.subwords import WORDS_AT_ONCE, encode_and_decode, ids_of_words, plain_tokenizer
+from tradecast.llm.subwords import CHUNK_BYTES, WORDS_AT_ONCE, encode_and_decode, ids_of_words, plain_tokenizer
+from tradecast.llm.text import pieces
 
 TEXTS = ["Hello, world's BEST  café́ don't", "", None, "a<|endoftext|>B <|startoftext|", "ΑΣ İstanbul ½²٣ x_y",
          "tab\x1c\x1dsplit\x85here there​zero", "日本語 12345 😀😀!!??", "fi ligature ﬁ", "word " * 30_000, "'s't 'S (\"'re"]
@@ -44,3 +46,11 @@ def test_words_are_encoded_a_few_at_a_time(definition):
 
 def test_empty_table(spark, definition):
     assert encode_and_decode(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0
+
+
+def test_chunks_hold_few_megabytes_of_text():
+    texts = ["word " * 20_000] * 80
+    batch = pa.RecordBatch.from_arrays([pa.array(range(80)), pa.array(texts)], names=["doc_id", "text"])
+    chunks = [c.column(1).to_pylist() for c in pieces(batch, most=CHUNK_BYTES)]
+    assert [t for c in chunks for t in c] == texts
+    assert max(sum(map(len, c)) for c in chunks) <= 3_000_000

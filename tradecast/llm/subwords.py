@@ -8,6 +8,7 @@ each distinct word is encoded once and its ids are put back at all its positions
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -30,13 +31,17 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 #: Words that a tokenizer encodes in one call.
 WORDS_AT_ONCE = 4096
 
+#: Bytes of text in a chunk.  A task keeps the ids and names of all words of its chunk
+#: as Python objects, some ten times the size of the text.
+CHUNK_BYTES = 2 << 20
+
 
 class Splitter:
     """Splits texts into the words that the tokenizer encodes on their own."""
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        self.tokenizer = plain_tokenizer(definition)
+        self.normalizer = plain_tokenizer(definition).normalizer
         pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", SPACE)
         self.words = regex.compile(pattern).findall
         marks = [t["content"] for t in parts["added_tokens"]]
@@ -44,7 +49,7 @@ class Splitter:
 
     def _normal(self, text: str) -> str:
         if "Σ" in text or "İ" in text:  # Python lower-cases these two by context
-            return self.tokenizer.normalizer.normalize_str(text)
+            return self.normalizer.normalize_str(text)
         return (text if text.isascii() else unicodedata.normalize("NFC", text)).lower()
 
     def split(self, text: str) -> list[str]:
@@ -94,7 +99,7 @@ def encode_and_decode(docs: DataFrame, definition: str, id_column: str = "doc_id
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             splitter, n = Splitter(definition), 0
             for batch in batches:
-                for piece in pieces(batch):
+                for piece in pieces(batch, most=CHUNK_BYTES):
                     numbers: dict[str, int] = {}
                     texts = [[numbers.setdefault(w, len(numbers)) for w in splitter.split(t or "")]
                              for t in piece.column(1).to_pylist()]
@@ -120,6 +125,8 @@ def encode_and_decode(docs: DataFrame, definition: str, id_column: str = "doc_id
         return run
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every core has a task already; the tokenizer's own threads would each hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = plain_tokenizer(definition)
         for group in groups(batches, "bucket"):
             asked = [decompressor().decompress(w).decode("utf-8", "surrogatepass").split("\n")
@@ -134,6 +141,7 @@ def encode_and_decode(docs: DataFrame, definition: str, id_column: str = "doc_id
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = plain_tokenizer(definition)
         piece_of = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+        del tokenizer
         for chunk in groups(batches, "chunk"):
             part = chunk.column("bucket")
             bucket = unpacked(chunk.filter(pc.equal(part, n_buckets)).column("data")[0].as_py())

@@ -25,12 +25,12 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
-def pieces(batch: pa.RecordBatch, column: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that each piece holds about ``PIECE_BYTES``."""
+def pieces(batch: pa.RecordBatch, column: int = 1, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows so that each piece holds about ``most`` bytes of text."""
     start, size = 0, 0
     for i, value in enumerate(batch.column(column)):
         size += value.as_buffer().size if value.is_valid else 0
-        if size >= PIECE_BYTES:
+        if size >= most:
             yield batch.slice(start, i + 1 - start)
             start, size = i + 1, 0
     if start < batch.num_rows:
