@@ -178,3 +178,19 @@ def test_stored_log_finds_its_model_without_being_read(spark, monkeypatch):
     monkeypatch.setattr(sparse, "table_fingerprint", lambda df: fail() if S.ID in df.columns else real(df))
     for stored in (log, copy):
         assert fitted_sparse_state(spark, stored, reg, whole_files=True).coefficients() == first.coefficients()
+
+
+def test_records_lie_whole_in_replaced_ranges(spark):
+    schema = "row_key string, family string, qualifier string, value string, version long"
+    stored = spark.createDataFrame([("a1", "info", "itemid", "old", 1), ("a1", "info", "shopid", "kept", 1),
+                                    ("a2", "meta", "itemid", "other family", 1), ("a3", "info", "unknown", "x", 1),
+                                    ("b1", "info", "itemid", "null", 1)], schema)
+    some = store.KeyedStore(stored, 1).upsert(spark.createDataFrame([("a1", "info", "itemid", "new", 2)], schema),
+                                              RunFolder(spark, "test-records").child("some"))
+    every = some.upsert(spark.createDataFrame([(f"{i:x}9", "info", "id", "9", 1) for i in range(16)], schema),
+                        RunFolder(spark, "test-records").child("every"))
+    for snapshot, keys in ((some, 3), (every, 19)):
+        got = snapshot.records()
+        assert got.count() == keys
+        assert sorted(got.collect()) == sorted(store.scan_records(snapshot.cells()).collect())
+    assert "Exchange" not in every.records()._jdf.queryExecution().executedPlan().toString()
