@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradecast import schema as S
 from tradecast.plans import sparse
 from tradecast.plans.outputs import RunFolder
-from tradecast.plans.prepare_jobs import ingest_lines
+from tradecast.plans.prepare_jobs import ingest_lines, upsert_lines
 from tradecast.plans.sparse import (SparseState, StateRegistry, checksum, fitted_sparse_state,
                                     table_fingerprint, train_sparse_state)
 from tradecast.sources import keyed_store as store
@@ -16,6 +16,8 @@ from tradecast.streaming.ingest import StoreIngest, final_store, start_ingest
 from tradecast.streaming.score import start_scoring
 from support import sparse_log
 
+CELLS = "row_key string, family string, qualifier string, value string, version long"
+
 
 def test_upsert_keeps_highest_version(spark):
     stored = spark.createDataFrame(
@@ -194,3 +196,18 @@ def test_records_lie_whole_in_replaced_ranges(spark):
         assert got.count() == keys
         assert sorted(got.collect()) == sorted(store.scan_records(snapshot.cells()).collect())
     assert "Exchange" not in every.records()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_records_meet_new_rows_whole(spark, monkeypatch):
+    run = RunFolder(spark, "test-stored")
+    first = upsert_lines(_lines(spark), spark.createDataFrame([("a", "info", "itemid", "1", 1)], CELLS), run)
+    moved, merged = [], store._merged
+    monkeypatch.setattr(store, "_merged", lambda rows: moved.append(rows) or merged(rows))
+    changed = first.cells().where("qualifier = 'itemid'").orderBy("row_key").limit(1).select(*store.CELL_COLUMNS)
+    second = first.upsert_records(store._rows_of(changed.withColumns(
+        {"value": F.lit("new"), "src_file": F.lit("z"), "src_line": F.lit(1)}), F.lit(1)), run.child("second"))
+    # Only the new row travels as cells; no stored row does that one record wrote.
+    assert moved[0].where("cells IS NOT NULL").count() == 1
+    want = {(r.row_key, r.qualifier): r.value for r in first.cells().collect()}
+    want[changed.first().row_key, "itemid"] = "new"
+    assert {(r.row_key, r.qualifier): r.value for r in second.cells().collect()} == want
